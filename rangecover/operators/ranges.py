@@ -60,12 +60,27 @@ def with_range_error(
 def valid_ranges(df: DataFrame, start: str = "start_ip", end: str = "end_ip") -> DataFrame:
     """Rows whose ends are both valid and in order, with ``lo`` and ``hi`` added.
 
-    The filter is on the same expressions Catalyst uses for the projection, so
-    the parsing runs once per row and the scan only reads the two address
-    columns plus whatever the caller keeps.
+    Each address is parsed once per row, and the scan reads only the two
+    address columns plus whatever the caller keeps.
     """
-    out = encode_ranges(df, start, end)
-    return out.filter(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
+    return keep_ordered(encode_ranges(df, start, end))
+
+
+def keep_ordered(df: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
+    """Keep rows with non-null ``lo <= hi``, evaluating ``lo`` and ``hi`` once.
+
+    A plain filter would be pushed below the projection that parses the
+    addresses and re-parse them for each reference. Passing the bounds
+    through a one-element ``inline`` makes them new columns the optimizer
+    cannot push the filter past, so each address is parsed exactly once.
+    """
+    others = [c for c in df.columns if c not in (lo, hi)]
+    wrapped = df.select(
+        *others,
+        F.inline(F.array(F.struct(F.col(lo).alias("_lo"), F.col(hi).alias("_hi")))),
+    )
+    kept = wrapped.filter(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
+    return kept.withColumnRenamed("_lo", lo).withColumnRenamed("_hi", hi)
 
 
 def validate_ranges(
