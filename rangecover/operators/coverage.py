@@ -128,6 +128,35 @@ def boundaries(
     return scanned.select(*cols)
 
 
+def boundaries_from_points(
+    points: DataFrame, keys: Sequence[str] = (), bucket_bits: int = DEFAULT_BUCKET_BITS
+) -> DataFrame:
+    """Boundary table from already-summed ``(keys..., pos, delta, opens)`` rows.
+
+    Lets a caller keep the per-position sums as a stored table and add new
+    ranges to it incrementally; the sums are bounded by the 2**32 positions.
+    """
+    scanned = ordered_scan(
+        points, "pos", keys=keys, bucket_bits=bucket_bits, sums=["delta", "opens"], leads=["pos", "delta"]
+    )
+    return scanned.select(
+        *keys,
+        "pos",
+        "delta",
+        "opens",
+        F.col("run_delta").alias("depth"),
+        F.col("run_opens").alias("starts"),
+        "next_pos",
+        "next_delta",
+    )
+
+
+def boundary_points(ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., pos, delta, opens): events of the ranges summed by position."""
+    events = _events(ranges, keys, (), (), {})
+    return events.groupBy(*keys, "pos").agg(F.sum("delta").alias("delta"), F.sum("opens").alias("opens"))
+
+
 def segments_from_boundaries(bounds: DataFrame) -> DataFrame:
     """Disjoint segments [pos, next_pos - 1] with their depth and neighbours' depths."""
     extra = [c for c in bounds.columns if c.startswith(("owner_", "nulls_"))]

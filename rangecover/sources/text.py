@@ -25,7 +25,15 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataF
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(path)
+    return number_lines(reader.text(path))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add file_path and line_no to the rows of a text scan (batch or micro-batch).
+
+    ``raw`` must be the scan itself (``value`` plus partition columns), so
+    that each row still knows the file split it was read from.
+    """
     extra = [c for c in raw.columns if c != "value"]
     tagged = raw.select(
         F.input_file_name().alias("file_path"),
