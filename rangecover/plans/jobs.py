@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rangecover.functions.address import long_to_address
 from rangecover.operators.coverage import exclusive_ranges
+from rangecover.operators.generate import generated_text_ranges
 from rangecover.operators.ranges import keep_ordered, with_range_error
 from rangecover.sources.jdbc import read_range_jdbc, write_range_jdbc
 from rangecover.sources.tables import create_table, load_stored_ranges, read_stored_table
@@ -144,3 +145,41 @@ def run_job_or_nothing(spark: SparkSession, source, sink: dict, quarantine: str
     except JobFailed:
         return spark.createDataFrame([], "start string, end string")
     return read_sink(spark, sink)
+
+
+def store_ranges(df: DataFrame, target: dict, overwrite: bool = False) -> None:
+    """Store (start_ip, end_ip) rows as the input of a later job.
+
+    Text targets get many ``start, end`` files; table and database targets
+    get a new table. Existing input is only replaced when ``overwrite`` is set.
+    """
+    fmt = target["format"]
+    mode = "overwrite" if overwrite else "errorifexists"
+    if fmt == "text":
+        write_range_text(df, target["path"], single_file=False, mode=mode, start="start_ip", end="end_ip")
+    elif fmt == "table":
+        df.write.mode(mode).parquet(target["location"])
+    elif fmt == "jdbc":
+        opts = {k: v for k, v in target.items() if k not in ("format", "url", "table", "overwrite")}
+        write_range_jdbc(df, target["url"], target["table"], mode, **opts)
+    else:
+        raise ValueError(f"unknown target format {fmt!r}")
+
+
+def generate_and_run(
+    spark: SparkSession,
+    n: int,
+    seed: int,
+    source: dict,
+    sink: dict,
+    max_len: int = 1 << 16,
+    quarantine: str | None = None,
+) -> None:
+    """Generate ``n`` ranges, store them at ``source``, then run the job on the stored copy.
+
+    The job reads what was stored, not the generated DataFrame, so the run
+    covers the store's own reading and writing. ``source["overwrite"]`` must
+    be true to replace existing input.
+    """
+    store_ranges(generated_text_ranges(spark, n, seed, max_len), source, bool(source.get("overwrite", False)))
+    run_job(spark, source, sink, quarantine)
