@@ -233,7 +233,7 @@ def runs(
     aggregation, which combines map-side however long a run is.
     """
     flagged = segments.withColumn("_run_start", F.when(start, F.col("lo")))
-    scanned = ordered_scan(flagged, "lo", keys=keys, bucket_bits=bucket_bits, lasts=["_run_start"])
+    scanned = ordered_scan(flagged, "lo", keys=keys, bucket_bits=bucket_bits, lasts=["_run_start"], pin=True)
     return scanned.groupBy(*keys, F.col("last__run_start").alias("_run")).agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), *aggs
     ).drop("_run")
@@ -247,7 +247,7 @@ def contiguous_runs_by_value(
     bucket_bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Runs of touching segments (``prev.hi + 1 == lo``) that carry the same ``value``."""
-    with_prev = ordered_scan(segments, "lo", keys=keys, bucket_bits=bucket_bits, lags=["hi", value])
+    with_prev = ordered_scan(segments, "lo", keys=keys, bucket_bits=bucket_bits, lags=["hi", value], pin=True)
     start = (
         F.col("prev_hi").isNull()
         | (F.col("prev_hi") + 1 != F.col("lo"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangecover.operators.scan import DEFAULT_BUCKET_BITS, ordered_scan
+from rangecover.operators.scan import DEFAULT_BUCKET_BITS, ordered_scan, pin_frame
 
 
 def locate(
@@ -46,7 +46,7 @@ def locate(
         .groupBy("_pos")
         .agg(F.max("_iv").alias("_iv"), F.max("_pt").alias("_pt"))
     )
-    scanned = ordered_scan(merged, "_pos", bucket_bits=bucket_bits, lasts=["_iv"])
+    scanned = ordered_scan(merged, "_pos", bucket_bits=bucket_bits, lasts=["_iv"], pin=True)
     found = scanned.filter(F.col("_pt")).select(
         F.col("_pos"),
         F.when(F.col("last__iv.hi") >= F.col("_pos"), F.col("last__iv")).alias("_m"),
@@ -77,7 +77,7 @@ def interval_totals(
     ends = ends.select("_pos", *zero)
     pts = points.select(F.col(pos).alias("_pos"), *[F.col(w).cast("long").alias(w) for w in weights])
     merged = pts.unionByName(ends).groupBy("_pos").agg(*[F.sum(w).alias(w) for w in weights])
-    scanned = ordered_scan(merged, "_pos", bucket_bits=bucket_bits, sums=weights)
+    scanned = pin_frame(ordered_scan(merged, "_pos", bucket_bits=bucket_bits, sums=weights, pin=True))
     below = scanned.select(
         "_pos", *[(F.col(f"run_{w}") - F.col(w)).alias(f"_g_{w}") for w in weights]
     )

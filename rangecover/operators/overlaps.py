@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangecover.operators.coverage import boundaries, exclusive_ranges
-from rangecover.operators.scan import DEFAULT_BUCKET_BITS, ordered_scan
+from rangecover.operators.scan import DEFAULT_BUCKET_BITS, ordered_scan, pin_frame
 
 
 def overlap_partner_counts(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
@@ -22,10 +22,12 @@ def overlap_partner_counts(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_
     knows ``starts`` = #(lo <= p) and the closes so far = #(hi + 1 <= p);
     ``r.lo`` and ``r.hi + 1`` are both boundaries.
     """
-    bounds = boundaries(ranges, bucket_bits=bucket_bits).select(
-        "pos",
-        (F.col("starts") - F.col("opens")).alias("starts_before"),
-        (F.col("starts") - F.col("depth")).alias("closed"),
+    bounds = pin_frame(
+        boundaries(ranges, bucket_bits=bucket_bits).select(
+            "pos",
+            (F.col("starts") - F.col("opens")).alias("starts_before"),
+            (F.col("starts") - F.col("depth")).alias("closed"),
+        )
     )
     at_lo = bounds.select(F.col("pos").alias("_lo"), "closed")
     at_end = bounds.select(F.col("pos").alias("_end"), "starts_before")
@@ -71,11 +73,11 @@ def overlap_clusters(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS)
         "pos",
         F.when((F.col("opens") > 0) & (F.col("depth") == F.col("opens")), F.col("pos")).alias("cstart"),
     )
-    labelled = ordered_scan(starts, "pos", bucket_bits=bucket_bits, lasts=["cstart"]).select(
+    labelled = ordered_scan(starts, "pos", bucket_bits=bucket_bits, lasts=["cstart"], pin=True).select(
         F.col("pos").alias("_lo"), F.col("last_cstart").alias("cluster")
     )
     r = ranges.select("range_id", "lo")
-    member = r.join(labelled, r["lo"] == labelled["_lo"]).select("range_id", "cluster")
+    member = pin_frame(r.join(labelled, r["lo"] == labelled["_lo"]).select("range_id", "cluster"))
     facts = member.groupBy("cluster").agg(
         F.min("range_id").alias("cluster_id"), F.count("*").alias("size")
     )

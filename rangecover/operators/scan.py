@@ -24,11 +24,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rangecover.sources.workspace import checkpoint_root
+
 DEFAULT_BUCKET_BITS = 20
 
 _BUCKET = "_scan_bucket"
 
 
+def pin_frame(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several later passes: each pass
+    then reads the stored rows instead of recomputing the shuffles behind
+    them, and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _summary_name(kind: str, c: str) -> str:
     return f"_scan_{kind}_{c}"
 
@@ -45,6 +58,7 @@ def ordered_scan(
     lags: Sequence[str] = (),
     lasts: Sequence[str] = (),
     tie: str | None = None,
+    pin: bool = False,
 ) -> DataFrame:
     """Add running and neighbour columns along ``pos`` within each key.
 
@@ -58,11 +72,17 @@ def ordered_scan(
     ``pos`` is a BIGINT; rows are ordered by ``pos`` then ``tie``, and that
     order must be unique within ``keys``. Without ``tie`` the positions
     themselves must be unique, which bounds a bucket to ``2**bucket_bits`` rows.
+
+    The input feeds two branches (the summary and the main window). When it
+    is itself the result of earlier shuffles, ``pin=True`` writes it once with
+    a reliable checkpoint so neither branch recomputes it.
     """
     keys = list(keys)
     order = F.col(pos) if tie is None else F.struct(F.col(pos), F.col(tie))
     bucket = F.shiftright(F.col(pos), bucket_bits)
     rows = df.withColumn(_BUCKET, bucket)
+    if pin:
+        rows = pin_frame(rows)
 
     aggs: list[Column] = []
     for c in sums:
