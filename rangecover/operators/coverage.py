@@ -182,6 +182,22 @@ def coverage_segments(
     return segments_from_boundaries(boundaries(ranges, keys=keys, bucket_bits=bucket_bits, **kw))
 
 
+def coverage_depth(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """(pos, delta, depth) for every distinct boundary position; zero-sum positions kept."""
+    return boundaries(ranges, bucket_bits=bucket_bits).select("pos", "delta", "depth")
+
+
+def coverage_transitions(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """Segments with the depth on either side (0 beyond the outer edges)."""
+    segs = coverage_segments(ranges, bucket_bits=bucket_bits)
+    return segs.select("lo", "hi", "depth", "prev_depth", "next_depth")
+
+
+def sort_ranges(df: DataFrame) -> DataFrame:
+    """Global ascending order by address value (a range-partitioned sort)."""
+    return df.orderBy("lo", "hi")
+
+
 def filter_by_depth(segments: DataFrame, depth: int = 1) -> DataFrame:
     """Keep non-empty segments of exactly the given depth."""
     return segments.filter((F.col("depth") == depth) & (F.col("hi") >= F.col("lo")))
@@ -358,6 +374,9 @@ __all__ = [
     "boundaries",
     "segments_from_boundaries",
     "coverage_segments",
+    "coverage_depth",
+    "coverage_transitions",
+    "sort_ranges",
     "filter_by_depth",
     "exclusive_ranges",
     "runs",

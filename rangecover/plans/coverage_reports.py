@@ -104,8 +104,7 @@ def boundary_events_of_store(spark: SparkSession, base: str) -> DataFrame:
 
 def coverage_depth_of_store(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct boundary position with its net change and depth."""
-    bounds = cov.boundaries(valid_stored_ranges(spark, base))
-    return bounds.select("pos", "delta", "depth")
+    return cov.coverage_depth(valid_stored_ranges(spark, base))
 
 
 def coverage_segments_of_store(spark: SparkSession, base: str) -> DataFrame:
@@ -113,8 +112,7 @@ def coverage_segments_of_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coverage_transitions_of_store(spark: SparkSession, base: str) -> DataFrame:
-    segs = cov.coverage_segments(valid_stored_ranges(spark, base))
-    return segs.select("lo", "hi", "depth", "prev_depth", "next_depth")
+    return cov.coverage_transitions(valid_stored_ranges(spark, base))
 
 
 def double_covered_segments(spark: SparkSession, base: str, depth: int = 2) -> DataFrame:
