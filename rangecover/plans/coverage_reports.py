@@ -209,10 +209,9 @@ def _cidr_blocks(lo: str, hi: str) -> F.Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(64)), init, step)["blocks"]
 
 
-def exclusive_cidr_blocks(spark: SparkSession, base: str) -> DataFrame:
-    """Exclusive stretches as the fewest aligned CIDR blocks, for routers and firewalls."""
-    ex = cov.exclusive_ranges(valid_stored_ranges(spark, base))
-    blocks = ex.select(F.col("lo").alias("run_lo"), F.explode(_cidr_blocks("lo", "hi")).alias("b"))
+def _as_cidr(runs: DataFrame) -> DataFrame:
+    """Cut (lo, hi) runs into aligned blocks: (lo, hi, run_lo, cidr)."""
+    blocks = runs.select(F.col("lo").alias("run_lo"), F.explode(_cidr_blocks("lo", "hi")).alias("b"))
     size = F.pow(F.lit(2), F.col("b.k")).cast("long")
     return blocks.select(
         F.col("b.x").alias("lo"),
@@ -224,6 +223,21 @@ def exclusive_cidr_blocks(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def exclusive_cidr_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive stretches as the fewest aligned CIDR blocks, for routers and firewalls."""
+    return _as_cidr(cov.exclusive_ranges(valid_stored_ranges(spark, base)))
+
+
+def covered_cidr_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Everything the valid ranges cover, as the fewest aligned CIDR blocks.
+
+    The union of all stored ranges (overlapping and touching ones merged)
+    exported in the form an allow list or route table takes.
+    """
+    blocks = cov.covered_blocks(valid_stored_ranges(spark, base)).select("lo", "hi")
+    return _as_cidr(blocks)
+
+
 def exclusive_ranges_per_list(spark: SparkSession, base: str) -> DataFrame:
     """Overlap removal inside each list on its own (null list_id left out).
 
