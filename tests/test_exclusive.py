@@ -1,4 +1,4 @@
-"""The exclusive-range contract on hand-made inputs, and brute-force checks."""
+"""The exclusive-range rules on hand-made inputs, and brute-force checks."""
 
 import random
 
