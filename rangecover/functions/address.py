@@ -22,10 +22,10 @@ SPACE_END = 4294967296
 # every code point from U+0000 to U+0020.
 BLANKS = "".join(chr(i) for i in range(0x21))
 
-# One group: any number of leading zeros, then a value from 0 to 255.
-_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-# A whole address, anchored with \A and \z so a final newline is not accepted.
-ADDRESS_PATTERN = r"\A" + _OCTET + r"\." + _OCTET + r"\." + _OCTET + r"\." + _OCTET + r"\z"
+# The shape of an address: four dot-separated groups of ASCII digits, anchored
+# with \A and \z so a final newline is not accepted. Group values are checked
+# numerically, which is cheaper than spelling 0-255 out in the pattern.
+ADDRESS_SHAPE = r"\A[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,21 +39,28 @@ def trim_blanks(c: Column | str) -> Column:
 
 def is_address(c: Column | str) -> Column:
     """True when the text is a valid address, false otherwise (never null)."""
-    return F.coalesce(trim_blanks(c).rlike(ADDRESS_PATTERN), F.lit(False))
+    return address_to_long(c).isNotNull()
 
 
 def address_to_long(c: Column | str) -> Column:
-    """The number of a valid address as BIGINT, or null when it is not valid."""
+    """The number of a valid address as BIGINT, or null when it is not valid.
+
+    A group with more digits than a BIGINT holds fails the cast and so the
+    check; leading zeros never overflow.
+    """
     t = trim_blanks(c)
     parts = F.split(t, r"\.")
     octets = [F.get(parts, i).try_cast("long") for i in range(4)]
+    valid = t.rlike(ADDRESS_SHAPE)
+    for o in octets:
+        valid = valid & o.isNotNull() & (o <= F.lit(255))
     number = (
         F.shiftleft(octets[0], 24)
         + F.shiftleft(octets[1], 16)
         + F.shiftleft(octets[2], 8)
         + octets[3]
     )
-    return F.when(t.rlike(ADDRESS_PATTERN), number)
+    return F.when(valid, number)
 
 
 def _in_space(n: Column) -> Column:
