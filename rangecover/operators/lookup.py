@@ -35,24 +35,24 @@ def locate(
     iv = intervals.select(
         F.col("lo").alias("_pos"),
         F.struct(F.col("lo"), F.col("hi"), *[F.col(c) for c in payload]).alias("_iv"),
-        F.lit(False).alias("_pt"),
-    )
-    iv_type = iv.schema["_iv"].dataType
-    pts = points.select(
-        F.col(pos).alias("_pos"), F.lit(None).cast(iv_type).alias("_iv"), F.lit(True).alias("_pt")
     )
+    # The point's own columns travel through the sweep in a struct, so no
+    # join back to the points is needed afterwards.
+    pts = points.select(F.col(pos).alias("_pos"), F.struct(*[F.col(c) for c in points.columns]).alias("_pt"))
     merged = (
-        iv.unionByName(pts)
+        iv.unionByName(pts, allowMissingColumns=True)
         .groupBy("_pos")
         .agg(F.max("_iv").alias("_iv"), F.max("_pt").alias("_pt"))
     )
     scanned = ordered_scan(merged, "_pos", bucket_bits=bucket_bits, lasts=["_iv"], pin=True)
-    found = scanned.filter(F.col("_pt")).select(
-        F.col("_pos"),
+    found = scanned.filter(F.col("_pt").isNotNull()).select(
+        "_pt",
         F.when(F.col("last__iv.hi") >= F.col("_pos"), F.col("last__iv")).alias("_m"),
     )
-    found = found.select("_pos", *[F.col(f"_m.{c}").alias(c) for c in ["lo", "hi", *payload]])
-    return points.join(found, points[pos] == found["_pos"], "left").drop("_pos")
+    return found.select(
+        *[F.col(f"_pt.{c}").alias(c) for c in points.columns],
+        *[F.col(f"_m.{c}").alias(c) for c in ["lo", "hi", *payload]],
+    )
 
 
 def interval_totals(
