@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rangecover.operators.coverage import (
@@ -152,3 +154,15 @@ def test_gaps_tile_the_space(spark):
     gaps = as_pairs(uncovered_gaps(df))
     assert gaps == [(10, 19), (30, 4294967289)]
     assert as_pairs(uncovered_gaps(numeric(spark, []))) == [(0, 4294967295)]
+
+
+RANGE = st.tuples(st.integers(0, 60), st.integers(0, 12)).map(lambda t: (t[0], t[0] + t[1]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(RANGE, min_size=0, max_size=25), bits=st.integers(1, 6), parts=st.integers(1, 5))
+def test_property_bucket_width_and_partitioning_do_not_matter(spark, pairs, bits, parts):
+    excl, blocks, _ = _brute(pairs)
+    df = numeric(spark, pairs).repartition(parts)
+    assert as_pairs(exclusive_ranges(df, bucket_bits=bits)) == excl
+    assert as_pairs(covered_blocks(df, bucket_bits=bits)) == blocks
