@@ -56,3 +56,22 @@ def test_text_round_trip_keeps_line_numbers(spark, tmp_path):
     rows = sorted((r.line_no, r.start, r.end) for r in back.collect())
     assert [r[0] for r in rows] == list(range(1, 201))
     assert sorted((s, e) for _, s, e in rows) == sorted(lines)
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    """A big file read as many splits still gets exact, gap-free line numbers."""
+    n = 5000
+    lines = [(f"10.{i // 65536}.{(i // 256) % 256}.{i % 256}", f"10.{i // 65536}.{(i // 256) % 256}.{i % 256}") for i in range(n)]
+    target = str(tmp_path / "big")
+    write_range_text(spark.createDataFrame(lines, "start string, end string").coalesce(1), target, single_file=True)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        back = read_range_text(spark, target)
+        assert back.rdd.getNumPartitions() > 10
+        rows = sorted((r.line_no, r.start) for r in back.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert [r[0] for r in rows] == list(range(1, n + 1))
+    assert [r[1] for r in rows] == [s for s, _ in lines]
