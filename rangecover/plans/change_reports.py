@@ -8,22 +8,38 @@ from pyspark.sql import functions as F
 from rangecover.operators import changes as ch
 from rangecover.operators import coverage as cov
 from rangecover.operators.ranges import valid_ranges
+from rangecover.plans.change_store import create_range_store, merge_changes, read_range_store
 from rangecover.plans.common import range_changes, stored_ranges
+from rangecover.sources.workspace import fresh_location
 
 # The instant the as-of rebuild reports on, in UTC.
 AS_OF_INSTANT = "2026-11-15T00:00:00+00:00"
 
 
 def apply_range_changes(spark: SparkSession, base: str) -> DataFrame:
-    return ch.apply_changes(stored_ranges(spark, base), range_changes(spark, base))
+    """The stored range table after merging the change log into it.
+
+    The table is copied into a stored range table, the change log is merged
+    in, and merged again as a rerun would: the second merge changes nothing.
+    """
+    root = fresh_location(spark, "range-store")
+    create_range_store(spark, stored_ranges(spark, base).select(*ch.STATE_COLUMNS), root)
+    changes = range_changes(spark, base)
+    merge_changes(spark, root, changes)
+    merge_changes(spark, root, changes)
+    return read_range_store(spark, root)
 
 
 def ranges_as_of(spark: SparkSession, base: str, instant: str = AS_OF_INSTANT) -> DataFrame:
     return ch.apply_changes(stored_ranges(spark, base), range_changes(spark, base), as_of=instant)
 
 
+def _merged_rows(spark: SparkSession, base: str) -> DataFrame:
+    return ch.apply_changes(stored_ranges(spark, base), range_changes(spark, base))
+
+
 def exclusive_ranges_after_changes(spark: SparkSession, base: str) -> DataFrame:
-    state = apply_range_changes(spark, base)
+    state = _merged_rows(spark, base)
     return cov.exclusive_ranges(valid_ranges(state).select("lo", "hi"))
 
 
@@ -36,7 +52,7 @@ def exclusive_change_diff(spark: SparkSession, base: str) -> DataFrame:
     before = valid_ranges(stored_ranges(spark, base)).select(
         "lo", "hi", F.lit(1).alias("b"), F.lit(0).alias("a")
     )
-    after = valid_ranges(apply_range_changes(spark, base)).select(
+    after = valid_ranges(_merged_rows(spark, base)).select(
         "lo", "hi", F.lit(0).alias("b"), F.lit(1).alias("a")
     )
     both = before.unionByName(after)

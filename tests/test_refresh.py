@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rangecover.operators.changes import apply_changes, utc_day
 from rangecover.operators.coverage import exclusive_ranges
 from rangecover.operators.ranges import valid_ranges
+from rangecover.plans.change_store import create_range_store, merge_changes, read_range_store
 from rangecover.plans.refresh import read_result, refresh_exclusive
 from rangecover.sources.tables import read_table
 
@@ -29,3 +30,17 @@ def test_refresh_matches_recompute_and_resumes(spark, data_dir, tmp_path):
     expected = exclusive_ranges(valid_ranges(apply_changes(base, some)).select("lo", "hi"))
     assert _pairs(read_result(spark, f"{root}/result")) == _pairs(expected)
     assert len([f for f in os.listdir(os.path.join(root, "done")) if not f.startswith(".")]) == 4
+
+
+def test_stored_table_merge_is_idempotent(spark, data_dir, tmp_path):
+    base_dir = os.path.join(data_dir, "odd")
+    base = read_table(spark, base_dir, "ip_ranges").select("range_id", "list_id", "start_ip", "end_ip")
+    changes = read_table(spark, base_dir, "range_changes")
+    root = str(tmp_path / "store")
+    create_range_store(spark, base, root)
+    first = merge_changes(spark, root, changes)
+    again = merge_changes(spark, root, changes)
+    a = sorted(map(tuple, read_range_store(spark, root, first).collect()), key=str)
+    b = sorted(map(tuple, read_range_store(spark, root, again).collect()), key=str)
+    assert a == b
+    assert a == sorted(map(tuple, apply_changes(base, changes).collect()), key=str)
