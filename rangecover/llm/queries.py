@@ -7,10 +7,15 @@ sister tables, and reads the whole of the tables it works on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rangecover.llm.importance import resample
+from rangecover.llm import merge_dropout
+from rangecover.llm.decontaminate import find_leaks
+from rangecover.llm.importance import Draw
 from rangecover.llm.licenses import scan_licenses
 from rangecover.llm.line_windows import drop_repeated_lines
+from rangecover.llm.neighbours import nearest_neighbours
+from rangecover.llm.repeats import without_repeats
 from rangecover.llm.simhash import near_duplicate_groups
 from rangecover.llm.token_lengths import default_ranks, length_histogram, with_token_count
 from rangecover.llm.url_rules import judge_pages
@@ -50,4 +55,27 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document, and which are drawn: as large a share as was labelled good."""
-    return resample(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return Draw(table(spark, folder, "documents"), table(spark, folder, "labels")).decisions()
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold a passage of which benchmark item."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokens_with_merge_dropout(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens with a tenth of the merges skipped, and whether they decode to its text."""
+    model = merge_dropout.default_model()
+    encoded = merge_dropout.encode(table(spark, folder, "documents").select("doc_id", "text"), model, rate=0.1, seed=1)
+    decoded = merge_dropout.decode(encoded, model)
+    return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that stood earlier."""
+    return without_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

@@ -205,3 +205,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = RADIU
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.select("bits", "root").join(smallest, "root").select("bits", "component_id")
     return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = RADIUS) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their near-duplicate group.
+
+    Of repeated rows of one id one stays. Rows without an id can't be told
+    apart and all stay.
+    """
+    named = near_duplicate_groups(docs, shingle, radius).where("doc_id = component_id").select("doc_id")
+    kept = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
