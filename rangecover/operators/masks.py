@@ -21,23 +21,19 @@ from rangecover.operators.coverage import boundaries, covered_blocks, segments_f
 from rangecover.operators.scan import DEFAULT_BUCKET_BITS
 
 BITS_PER_WORD = 62
-# A dimension up to this many members is broadcast; it has been counted first.
-BROADCAST_MEMBERS = 1_000_000
 
 
 def rank_members(dim: DataFrame, key: str, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """(key, rank) with ranks 0.. in ``order``; also returns the member count.
 
-    The ranking window has no partition: it runs over the dimension only,
-    whose size is checked here before anything relies on it being small.
+    The ranking window has no partition: it runs over the dimension only. How
+    the ranks are joined is left to Spark, which knows their size.
     """
     members = dim.select(key, *[c for c in order if isinstance(c, str) and c != key]).dropDuplicates([key])
     count = members.count()
     ranked = members.select(
         key, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("rank")
     )
-    if count <= BROADCAST_MEMBERS:
-        ranked = F.broadcast(ranked)
     return ranked, count
 
 

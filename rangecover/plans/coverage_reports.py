@@ -53,7 +53,9 @@ def orders_ranges(spark: SparkSession, base: str) -> DataFrame:
         .otherwise((c + k * 13) % 24)
     )
     return o.select(
-        k.alias("range_id"), lo.alias("lo"), F.least(F.lit(4294967295), lo + width).alias("hi")
+        k.alias("range_id"),
+        lo.alias("lo"),
+        F.when(lo.isNotNull(), F.least(F.lit(4294967295), lo + width)).alias("hi"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rangecover.functions.address import long_to_address
 from rangecover.operators.ranges import with_range_error
 from rangecover.sources.text import read_range_text
-from rangecover.sources.workspace import path_exists
+from rangecover.sources.workspace import is_written
 
 
 def ingest_lines(spark: SparkSession, folder: str, table: str, quarantine: str) -> None:
@@ -26,7 +26,8 @@ def ingest_lines(spark: SparkSession, folder: str, table: str, quarantine: str)
     )
     bad = lines.filter(F.col("error").isNotNull()).select(*key, "value", "error")
     for rows, location in ((good, table), (bad, quarantine)):
-        if path_exists(spark, location):
+        stored = is_written(spark, location)
+        if stored:
             present = spark.read.parquet(location).select("file_path", "line_no")
             rows = rows.join(present, ["file_path", "line_no"], "left_anti")
-        rows.write.mode("append").parquet(location)
+        rows.write.mode("append" if stored else "overwrite").parquet(location)

@@ -1,7 +1,7 @@
 WITH v AS (SELECT range_id, lo,
-       LEAST(4294967295, lo + CASE WHEN range_id % 1000 = 999 THEN 3000000
+       CASE WHEN lo IS NOT NULL THEN LEAST(4294967295, lo + CASE WHEN range_id % 1000 = 999 THEN 3000000
                                    WHEN range_id % 5 = 0 THEN 0
-                                   ELSE (c + range_id * 13) % 24 END) AS hi
+                                   ELSE (c + range_id * 13) % 24 END) END AS hi
 FROM (SELECT o_orderkey AS range_id, o_custkey AS c,
              ((o_orderkey - o_orderkey % 8) * 331804471) % 4294966272
                + (o_custkey * 31 + o_orderkey * 7) % 96 AS lo

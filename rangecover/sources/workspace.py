@@ -1,13 +1,12 @@
 """Where jobs put intermediate and output tables they create themselves.
 
 The location is the session's ``spark.checkpoint.dir``, which on a cluster
-names shared storage that survives the loss of any executor. In local mode
-with no such setting, a fresh folder is made and registered once.
+names shared storage that survives the loss of any executor. Without that
+setting it is a folder in the session's warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,9 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running range jobs")
-    root = tempfile.mkdtemp(prefix="rangecover-")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
@@ -38,3 +35,8 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def is_written(spark: SparkSession, location: str) -> bool:
+    """Whether a table was ever completely written there; a stopped first write doesn't count."""
+    return path_exists(spark, f"{location}/_SUCCESS")

@@ -26,7 +26,7 @@ from rangecover.operators.coverage import (
 from rangecover.operators.lookup import locate
 from rangecover.operators.ranges import keep_ordered, valid_ranges, with_range_error
 from rangecover.sources.text import number_lines, parse_range_lines
-from rangecover.sources.workspace import path_exists
+from rangecover.sources.workspace import is_written
 from rangecover.streaming.state import initial_state, live_rows, merge_state
 from rangecover.streaming.versions import latest_before, snapshot_path, write_snapshot
 
@@ -42,9 +42,10 @@ def _trigger(writer, once: bool):
 
 def _append_new(spark: SparkSession, rows: DataFrame, location: str, key: list[str]) -> None:
     """Append rows whose key is not stored yet, so re-running a batch adds nothing."""
-    if path_exists(spark, location):
+    stored = is_written(spark, location)
+    if stored:
         rows = rows.join(spark.read.parquet(location).select(*key), key, "left_anti")
-    rows.write.mode("append").parquet(location)
+    rows.write.mode("append" if stored else "overwrite").parquet(location)
 
 
 def _flag_lines(batch: DataFrame) -> DataFrame:
@@ -175,8 +176,8 @@ def start_hit_owner(
     in them with the distributed lookup.
     """
     runs_location = f"{root}/exclusive_runs"
-    if not path_exists(spark, runs_location):
-        exclusive_ranges(ranges, owner="range_id").write.parquet(runs_location)
+    if not is_written(spark, runs_location):
+        exclusive_ranges(ranges, owner="range_id").write.mode("overwrite").parquet(runs_location)
     runs = spark.read.parquet(runs_location)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -218,8 +219,8 @@ def start_hourly_hits_per_list(
 ) -> StreamingQuery:
     """Hourly distinct hits per list by event time, appended once each window is final."""
     pieces_location = f"{sink}_lookup"
-    if not path_exists(spark, pieces_location):
-        list_block_pieces(ranges).write.parquet(pieces_location)
+    if not is_written(spark, pieces_location):
+        list_block_pieces(ranges).write.mode("overwrite").parquet(pieces_location)
     pieces = spark.read.parquet(pieces_location)
     hits = _hit_stream(spark, hits_folder, files_per_batch)
     addr = address_to_long("address")

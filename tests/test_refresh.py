@@ -8,7 +8,9 @@ from rangecover.operators.changes import apply_changes, utc_day
 from rangecover.operators.coverage import exclusive_ranges
 from rangecover.operators.ranges import valid_ranges
 from rangecover.plans.change_store import create_range_store, merge_changes, read_range_store
+from rangecover.plans.ingest import ingest_lines
 from rangecover.plans.refresh import read_result, refresh_exclusive
+from rangecover.plans.table_reports import decode_orders_ranges
 from rangecover.sources.tables import read_table
 
 
@@ -23,13 +25,35 @@ def test_refresh_matches_recompute_and_resumes(spark, data_dir, tmp_path):
     first_days = sorted(r[0] for r in changes.select(utc_day("received_at").alias("d")).distinct().collect())[:4]
     some = changes.filter(utc_day("received_at") <= F.lit(first_days[-1]))
     root = str(tmp_path / "refresh")
-    # Stop after two batches, then run again over the whole log: it resumes.
-    two = changes.filter(utc_day("received_at") <= F.lit(first_days[1]))
-    refresh_exclusive(spark, base, two, root)
+    # A first write that was stopped half-way left a folder without its success mark.
+    base.select("range_id").limit(3).withColumn("octet", F.lit(1)).write.partitionBy("octet").parquet(f"{root}/result")
+    os.remove(f"{root}/result/_SUCCESS")
+    # The second day arrives in two parts, the rest of it together with later days.
+    part = (utc_day("received_at") < F.lit(first_days[1])) | (F.col("change_id") % 2 == 0)
+    refresh_exclusive(spark, base, changes.filter((utc_day("received_at") <= F.lit(first_days[1])) & part), root)
     refresh_exclusive(spark, base, some, root)
     expected = exclusive_ranges(valid_ranges(apply_changes(base, some)).select("lo", "hi"))
     assert _pairs(read_result(spark, f"{root}/result")) == _pairs(expected)
-    assert len([f for f in os.listdir(os.path.join(root, "done")) if not f.startswith(".")]) == 4
+    assert len([f for f in os.listdir(os.path.join(root, "done")) if not f.startswith(".")]) == 2
+    # A batch that was not marked is done again, with the same result.
+    os.remove(os.path.join(root, "done", "1"))
+    refresh_exclusive(spark, base, some, root)
+    assert _pairs(read_result(spark, f"{root}/result")) == _pairs(expected)
+
+
+def test_decoded_bounds_are_null_together(spark, tmp_path):
+    spark.createDataFrame([(8, None), (9, 1)], "o_orderkey long, o_custkey long").write.parquet(f"{tmp_path}/orders.parquet")
+    rows = {r.range_id: (r.start, r.end) for r in decode_orders_ranges(spark, str(tmp_path)).collect()}
+    assert rows == {8: (None, None), 9: ("158.55.122.22", "158.55.122.44")}
+
+
+def test_ingest_after_a_stopped_first_load(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("10.0.0.1, 10.0.0.9\n")
+    (tmp_path / "table").mkdir()  # left by the stopped load, without any data
+    for _ in range(2):
+        ingest_lines(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "bad"))
+    assert [r.start_ip for r in spark.read.parquet(str(tmp_path / "table")).collect()] == ["10.0.0.1"]
 
 
 def test_stored_table_merge_is_idempotent(spark, data_dir, tmp_path):
