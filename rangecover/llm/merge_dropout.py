@@ -251,7 +251,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for batch in batches:
-            texts = [None if t.as_py() is None else pieces.decode(t.values.to_pylist()) for t in batch.column(place)]
+            column = batch.column(place)
+            tokens, ends, known = column.values.to_numpy(), column.offsets.to_pylist(), column.is_valid().to_pylist()
+            texts = [pieces.decode(tokens[a:b].tolist()) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], known, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
