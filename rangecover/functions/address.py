@@ -37,11 +37,6 @@ def trim_blanks(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(BLANKS))
 
 
-def is_address(c: Column | str) -> Column:
-    """True when the text is a valid address, false otherwise (never null)."""
-    return address_to_long(c).isNotNull()
-
-
 def address_to_long(c: Column | str) -> Column:
     """The number of a valid address as BIGINT, or null when it is not valid.
 
@@ -82,13 +77,3 @@ def long_to_padded(c: Column | str) -> Column:
     n = _col(c).cast("long")
     groups = [F.shiftright(n, s).bitwiseAND(F.lit(255)).cast("int") for s in (24, 16, 8, 0)]
     return F.when(_in_space(n), F.format_string("%03d.%03d.%03d.%03d", *groups))
-
-
-def canonical_address(c: Column | str) -> Column:
-    """Rewrite address text in canonical spelling; null when it is not valid."""
-    return long_to_address(address_to_long(c))
-
-
-def padded_address(c: Column | str) -> Column:
-    """Rewrite address text with three digits per group; null when it is not valid."""
-    return long_to_padded(address_to_long(c))

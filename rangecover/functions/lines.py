@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rangecover.functions.address import address_to_long, trim_blanks
+from rangecover.functions.address import trim_blanks
 
 # Error labels, checked in this order; the first that applies wins.
 BAD_START = "bad_start"
@@ -42,8 +42,3 @@ def range_error(lo: Column, hi: Column) -> Column:
         .when(hi.isNull(), F.lit(BAD_END))
         .when(lo > hi, F.lit(REVERSED))
     )
-
-
-def text_range_error(start: Column | str, end: Column | str) -> Column:
-    """First problem of a text range: bad_start, bad_end, reversed, or null if valid."""
-    return range_error(address_to_long(start), address_to_long(end))

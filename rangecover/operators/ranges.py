@@ -18,11 +18,24 @@ from rangecover.functions.address import (
 from rangecover.functions.lines import range_error
 
 
+def evaluate_once(df: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns last and computed once each.
+
+    Spark merges a column's expression into whatever uses it and pushes filters
+    below it, so an address would be parsed again for every use. Passing the
+    values through a one-element ``inline`` makes them new columns that neither
+    merging nor pushing can cross.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def encode_ranges(
     df: DataFrame, start: str = "start_ip", end: str = "end_ip", lo: str = "lo", hi: str = "hi"
 ) -> DataFrame:
     """Add integer bounds; an invalid or null end gives null. Reversed rows stay reversed."""
-    return df.withColumn(lo, address_to_long(start)).withColumn(hi, address_to_long(end))
+    bounds = df.withColumn(lo, address_to_long(start)).withColumn(hi, address_to_long(end))
+    return evaluate_once(bounds, lo, hi)
 
 
 def decode_ranges(
@@ -67,20 +80,8 @@ def valid_ranges(df: DataFrame, start: str = "start_ip", end: str = "end_ip") ->
 
 
 def keep_ordered(df: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """Keep rows with non-null ``lo <= hi``, evaluating ``lo`` and ``hi`` once.
-
-    A plain filter would be pushed below the projection that parses the
-    addresses and re-parse them for each reference. Passing the bounds
-    through a one-element ``inline`` makes them new columns the optimizer
-    cannot push the filter past, so each address is parsed exactly once.
-    """
-    others = [c for c in df.columns if c not in (lo, hi)]
-    wrapped = df.select(
-        *others,
-        F.inline(F.array(F.struct(F.col(lo).alias("_lo"), F.col(hi).alias("_hi")))),
-    )
-    kept = wrapped.filter(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
-    return kept.withColumnRenamed("_lo", lo).withColumnRenamed("_hi", hi)
+    """Keep rows with non-null ``lo <= hi``."""
+    return df.filter(F.col(lo) <= F.col(hi))
 
 
 def validate_ranges(

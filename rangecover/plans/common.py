@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangecover.functions.address import address_to_long
-from rangecover.operators.ranges import valid_ranges
+from rangecover.operators.ranges import evaluate_once, valid_ranges
 from rangecover.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def range_changes(spark: SparkSession, base: str) -> DataFrame:
 def distinct_hits(spark: SparkSession, base: str) -> DataFrame:
     """One row per hit_id (redelivered copies are whole-row equal), with ``addr``."""
     hits = read_table(spark, base, "address_hits").dropDuplicates(["hit_id"])
-    return hits.withColumn("addr", address_to_long("address"))
+    return evaluate_once(hits.withColumn("addr", address_to_long("address")), "addr")
 
 
 def hits_per_address(hits: DataFrame) -> DataFrame:

@@ -29,16 +29,6 @@ from rangecover.sources.tables import read_table
 # Stand-in ranges derived from the shared orders table, used as a benchmark
 # input: eight-range clusters spread over the address space, with repeats,
 # one-address ranges and a few long ranges.
-ORDERS_RANGES_SQL = """
-SELECT range_id, lo,
-       LEAST(4294967295, lo + CASE WHEN range_id % 1000 = 999 THEN 3000000
-                                   WHEN range_id % 5 = 0 THEN 0
-                                   ELSE (c + range_id * 13) % 24 END) AS hi
-FROM (SELECT o_orderkey AS range_id, o_custkey AS c,
-             ((o_orderkey - o_orderkey % 8) * 331804471) % 4294966272
-               + (o_custkey * 31 + o_orderkey * 7) % 96 AS lo
-      FROM orders) seeded
-"""
 
 
 def orders_ranges(spark: SparkSession, base: str) -> DataFrame:

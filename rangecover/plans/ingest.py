@@ -18,7 +18,7 @@ def ingest_lines(spark: SparkSession, folder: str, table: str, quarantine: str)
     (a left anti join on the key), so loading the same files again adds
     nothing. Invalid lines go to ``quarantine`` with their error, again once.
     """
-    lines = with_range_error(read_range_text(spark, folder), "start", "end")
+    lines = with_range_error(read_range_text(spark, folder, numbered=True), "start", "end")
     extra = [c for c in lines.columns if c not in ("file_path", "line_no", "value", "start", "end", "lo", "hi", "error")]
     key = ["file_path", "line_no", *extra]
     good = lines.filter(F.col("error").isNull()).select(

@@ -3,7 +3,8 @@
 A *source* or *sink* is a plain dict with a ``format``:
 
 * ``{"format": "text", "path": ...}`` - a folder of headerless ``start, end``
-  files (read) or one sorted text file in a folder (write, replacing it)
+  files (read) or sorted text files in a folder (write, replacing it), a single
+  file with ``"single_file": True``
 * ``{"format": "table", "location": ..., "start_col": ..., "end_col": ...}``
   - a Parquet table; writing creates it and fails if it exists
 * ``{"format": "jdbc", "url": ..., "table": ..., **options}`` - a database
@@ -17,6 +18,8 @@ their error and the rest is processed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +37,15 @@ class JobFailed(RuntimeError):
     """The job stopped before writing anything."""
 
 
-def read_source(spark: SparkSession, source: dict) -> DataFrame:
-    """(start, end) plus whatever identifies a row in that store."""
+# Keys of a source or sink that are not options of the database connection.
+OWN_KEYS = ("format", "url", "table", "start_col", "end_col", "name", "mode", "overwrite")
+
+
+def read_source(spark: SparkSession, source: dict, identified: bool = True) -> DataFrame:
+    """(start, end) and, if ``identified``, whatever names a row in that store."""
     fmt = source["format"]
     if fmt == "text":
-        return read_range_text(spark, source["path"], source.get("recursive", False))
+        return read_range_text(spark, source["path"], source.get("recursive", False), numbered=identified)
     if fmt == "table":
         table = read_stored_table(spark, source["location"])
         carry = tuple(c for c in source.get("carry", ("range_id",)) if c in table.columns)
@@ -46,7 +53,7 @@ def read_source(spark: SparkSession, source: dict) -> DataFrame:
             table, source.get("start_col", "start_ip"), source.get("end_col", "end_ip"), carry
         )
     if fmt == "jdbc":
-        opts = {k: v for k, v in source.items() if k not in ("format", "url", "table", "start_col", "end_col")}
+        opts = {k: v for k, v in source.items() if k not in OWN_KEYS}
         return read_range_jdbc(
             spark,
             source["url"],
@@ -67,23 +74,29 @@ def sink_exists(spark: SparkSession, sink: dict) -> bool:
 def write_sink(df: DataFrame, sink: dict) -> None:
     """Write (start, end) text rows ordered by ``lo`` to the sink."""
     fmt = sink["format"]
+    if fmt == "text" and sink.get("single_file", False):
+        write_range_text(df, sink["path"], single_file=True, order="lo")
+        return
     ordered = df.orderBy("lo").select("start", "end")
     if fmt == "text":
-        write_range_text(ordered, sink["path"], single_file=sink.get("single_file", True))
+        write_range_text(ordered, sink["path"])
     elif fmt == "table":
         create_table(ordered, sink["location"])
     elif fmt == "jdbc":
-        opts = {k: v for k, v in sink.items() if k not in ("format", "url", "table", "mode")}
+        opts = {k: v for k, v in sink.items() if k not in OWN_KEYS}
         write_range_jdbc(ordered, sink["url"], sink["table"], sink.get("mode", "errorifexists"), **opts)
     else:
         raise ValueError(f"unknown sink format {fmt!r}")
 
 
-def exclusive_text_ranges(ranges: DataFrame) -> DataFrame:
-    """(lo, hi, start, end) stretches covered by exactly one valid (start, end) row."""
-    valid = keep_ordered(with_range_error(ranges, "start", "end").select("lo", "hi"))
-    ex = exclusive_ranges(valid)
-    return ex.select("lo", "hi", long_to_address("lo").alias("start"), long_to_address("hi").alias("end"))
+def _flagged(spark: SparkSession, sources: list[dict], identified: bool) -> DataFrame:
+    """All rows of the sources with their bounds, first error and source name."""
+    parts = []
+    for i, src in enumerate(sources):
+        rows = with_range_error(read_source(spark, src, identified), "start", "end")
+        name = src.get("name", src["format"] if len(sources) == 1 else f"{src['format']}{i}")
+        parts.append(rows.withColumn("source", F.lit(name)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def run_job(
@@ -101,26 +114,16 @@ def run_job(
     sources = source if isinstance(source, list) else [source]
     if sink_exists(spark, sink):
         raise JobFailed(f"output already exists: {sink}")
-    parts = []
-    for i, src in enumerate(sources):
-        rows = read_source(spark, src)
-        origin = F.lit(src.get("name", src["format"] if len(sources) == 1 else f"{src['format']}{i}"))
-        parts.append(
-            with_range_error(rows, "start", "end").withColumn("source", origin)
-        )
-    flagged = parts[0]
-    for p in parts[1:]:
-        flagged = flagged.unionByName(p, allowMissingColumns=True)
-    bad = flagged.filter(F.col("error").isNotNull())
     if quarantine is None:
-        first = bad.select("source", "start", "end", "error").limit(1).collect()
+        first = _flagged(spark, sources, identified=False).filter("error is not null").limit(1).collect()
         if first:
             r = first[0]
             raise JobFailed(f"invalid range ({r['error']}) in {r['source']}: {r['start']!r}, {r['end']!r}")
     else:
-        ident = [c for c in ("range_id", "file_path", "line_no", "value") if c in flagged.columns]
+        bad = _flagged(spark, sources, identified=True).filter("error is not null")
+        ident = [c for c in ("range_id", "file_path", "line_no", "value") if c in bad.columns]
         bad.select("source", *ident, "start", "end", "error").write.mode("overwrite").parquet(quarantine)
-    valid = keep_ordered(flagged.select("lo", "hi"))
+    valid = keep_ordered(_flagged(spark, sources, identified=False).select("lo", "hi"))
     ex = exclusive_ranges(valid)
     out = ex.select("lo", long_to_address("lo").alias("start"), long_to_address("hi").alias("end"))
     write_sink(out, sink)
@@ -160,7 +163,7 @@ def store_ranges(df: DataFrame, target: dict, overwrite: bool = False) -> None:
     elif fmt == "table":
         df.write.mode(mode).parquet(target["location"])
     elif fmt == "jdbc":
-        opts = {k: v for k, v in target.items() if k not in ("format", "url", "table", "overwrite")}
+        opts = {k: v for k, v in target.items() if k not in OWN_KEYS}
         write_range_jdbc(df, target["url"], target["table"], mode, **opts)
     else:
         raise ValueError(f"unknown target format {fmt!r}")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangecover.functions.lines import line_fields, text_range_error
 from rangecover.operators.ranges import decode_ranges, encode_ranges, normalize_ranges, with_range_error
 from rangecover.plans.common import stored_ranges
 from rangecover.plans.coverage_reports import orders_ranges
 from rangecover.sources.tables import load_stored_ranges, read_table
+from rangecover.sources.text import parse_range_lines
 
 
 def load_stored_ranges_of_store(spark: SparkSession, base: str) -> DataFrame:
@@ -42,8 +42,7 @@ def validate_stored_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _line_errors(lines: DataFrame) -> DataFrame:
-    start, end = line_fields("value")
-    return lines.withColumn("error", text_range_error(start, end))
+    return with_range_error(parse_range_lines(lines), "start", "end")
 
 
 def validate_range_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from rangecover.operators import coverage as cov
 from rangecover.operators.changes import utc_day
 from rangecover.operators.lookup import interval_totals, locate
 from rangecover.operators.masks import any_member, mask_ranks, mask_segments, rank_members, word_count
+from rangecover.operators.ranges import evaluate_once
 from rangecover.plans.common import distinct_hits, hits_per_address, range_lists, valid_stored_ranges
 from rangecover.sources.tables import read_table
 
@@ -43,7 +44,8 @@ def approx_distinct_addresses_per_sensor(spark: SparkSession, base: str, rsd: fl
 def read_valid_hits(spark: SparkSession, base: str) -> DataFrame:
     """Raw hit rows with a valid address; copies need no removal for distinct counts."""
     hits = read_table(spark, base, "address_hits").select("sensor", "address")
-    return hits.withColumn("addr", address_to_long("address")).filter(F.col("addr").isNotNull())
+    parsed = evaluate_once(hits.withColumn("addr", address_to_long("address")), "addr")
+    return parsed.filter(F.col("addr").isNotNull())
 
 
 def heavy_hitter_addresses(spark: SparkSession, base: str, share: float = 0.005) -> DataFrame:

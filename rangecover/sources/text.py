@@ -1,6 +1,6 @@
 """Range text files: headerless ``start, end`` lines.
 
-Reading keeps each line's source file and 1-based line number. Spark's text
+Reading can add each line's source file and 1-based line number. Spark's text
 reader gives neither order nor numbers across tasks, so the number is
 rebuilt from the byte offset of the split a line was read from and the
 line's place inside that split: within one task the rows of a split are
@@ -15,17 +15,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangecover.functions.lines import line_fields
+from rangecover.operators.ranges import evaluate_once
 
 
-def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """(file_path, line_no, value[, partition columns]) for every line under ``path``.
+def read_lines(spark: SparkSession, path: str, recursive: bool = False, numbered: bool = False) -> DataFrame:
+    """([file_path, line_no, ]value[, partition columns]) for every line under ``path``.
+
+    Numbering reads the text twice and joins, so ask for it only to name lines.
 
     Lines end at ``\\n`` only, so a carriage return stays in the value.
     """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return number_lines(reader.text(path))
+    lines = reader.text(path)
+    return number_lines(lines) if numbered else lines
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -57,12 +61,12 @@ def number_lines(raw: DataFrame) -> DataFrame:
 def parse_range_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the trimmed ``start`` and ``end`` fields of each line (not validated)."""
     start, end = line_fields(value)
-    return lines.withColumn("start", start).withColumn("end", end)
+    return evaluate_once(lines.withColumn("start", start).withColumn("end", end), "start", "end")
 
 
-def read_range_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """(file_path, line_no, value, start, end) for every line of a file or folder."""
-    return parse_range_lines(read_lines(spark, path, recursive))
+def read_range_text(spark: SparkSession, path: str, recursive: bool = False, numbered: bool = False) -> DataFrame:
+    """([file_path, line_no, ]value, start, end) for every line of a file or folder."""
+    return parse_range_lines(read_lines(spark, path, recursive, numbered))
 
 
 def format_range_lines(df: DataFrame, start: str = "start", end: str = "end") -> DataFrame:
@@ -76,14 +80,15 @@ def write_range_text(
     mode: str = "overwrite",
     start: str = "start",
     end: str = "end",
+    order: str | None = None,
 ) -> None:
     """Write ``start, end`` lines (comma and one space, no header, no quoting).
 
-    ``single_file`` writes one file in the order of ``df`` (sort it first):
-    the partitions of a sorted DataFrame are concatenated in order by
-    ``coalesce(1)``. Otherwise every task writes its own file.
+    Every task writes its own file, or one task a single one with
+    ``single_file``. The lines of each file are sorted by column ``order``.
     """
-    out = format_range_lines(df, start, end)
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode(mode).option("lineSep", "\n").text(path)
+        df = df.repartition(1) if order else df.coalesce(1)
+    if order:
+        df = df.sortWithinPartitions(order)
+    format_range_lines(df, start, end).write.mode(mode).option("lineSep", "\n").text(path)

@@ -24,7 +24,7 @@ from rangecover.operators.coverage import (
     segments_from_boundaries,
 )
 from rangecover.operators.lookup import locate
-from rangecover.operators.ranges import keep_ordered, valid_ranges, with_range_error
+from rangecover.operators.ranges import evaluate_once, keep_ordered, valid_ranges, with_range_error
 from rangecover.sources.text import number_lines, parse_range_lines
 from rangecover.sources.workspace import is_written
 from rangecover.streaming.state import initial_state, live_rows, merge_state
@@ -40,12 +40,9 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, location: str, key: list[str]) -> None:
-    """Append rows whose key is not stored yet, so re-running a batch adds nothing."""
-    stored = is_written(spark, location)
-    if stored:
-        rows = rows.join(spark.read.parquet(location).select(*key), key, "left_anti")
-    rows.write.mode("append" if stored else "overwrite").parquet(location)
+def _write_batch(rows: DataFrame, location: str, batch_id: int) -> None:
+    """Store a batch's rows as partition ``batch`` of the table; a batch run again replaces its own."""
+    rows.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
 
 
 def _flag_lines(batch: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def start_line_quarantine(
         flagged = _flag_lines(df)
         extra = [c for c in df.columns if c != "value"]
         bad = flagged.filter(F.col("error").isNotNull()).select("file_path", "line_no", *extra, "value", "error")
-        _append_new(spark, bad, quarantine, ["file_path", "line_no"])
+        _write_batch(bad, quarantine, batch_id)
 
     stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(folder)
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
@@ -86,7 +83,7 @@ def start_exclusive_from_lines(
         flagged = _flag_lines(df)
         extra = [c for c in df.columns if c != "value"]
         bad = flagged.filter(F.col("error").isNotNull()).select("file_path", "line_no", *extra, "value", "error")
-        _append_new(spark, bad, f"{root}/quarantine", ["file_path", "line_no"])
+        _write_batch(bad, f"{root}/quarantine", batch_id)
         new_points = boundary_points(keep_ordered(flagged.select("lo", "hi")))
         prev = latest_before(spark, root, "points", batch_id)
         if prev is not None:
@@ -181,11 +178,11 @@ def start_hit_owner(
     runs = spark.read.parquet(runs_location)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        hits = df.select("hit_id", address_to_long("address").alias("addr"))
+        hits = evaluate_once(df.select("hit_id", address_to_long("address").alias("addr")), "addr")
         points = hits.filter(F.col("addr").isNotNull()).select(F.col("addr").alias("pos")).distinct()
         owners = locate(points, runs, ["range_id"]).select(F.col("pos").alias("addr"), "range_id")
         tagged = hits.join(owners, "addr", "left").select("hit_id", "addr", "range_id")
-        _append_new(spark, tagged, f"{root}/tagged", ["hit_id"])
+        _write_batch(tagged, f"{root}/tagged", batch_id)
 
     hits = _hit_stream(spark, hits_folder, files_per_batch)
     writer = hits.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
@@ -224,13 +221,15 @@ def start_hourly_hits_per_list(
     pieces = spark.read.parquet(pieces_location)
     hits = _hit_stream(spark, hits_folder, files_per_batch)
     addr = address_to_long("address")
-    located = hits.select("hit_id", "seen_at", addr.alias("addr")).filter(F.col("addr").isNotNull())
-    located = located.withColumn("bucket", F.shiftright("addr", LOOKUP_BUCKET_BITS))
+    located = evaluate_once(hits.select("seen_at", addr.alias("addr")), "addr").filter(F.col("addr").isNotNull())
+    # One row per hour and address goes into the lookup, however hot the address is.
+    hourly = located.groupBy(F.window("seen_at", "1 hour"), "addr").agg(F.count("*").alias("hits"))
+    located = hourly.withColumn("bucket", F.shiftright("addr", LOOKUP_BUCKET_BITS))
     tagged = located.join(
         pieces,
         (located["bucket"] == pieces["bucket"]) & (pieces["lo"] <= located["addr"]) & (pieces["hi"] >= located["addr"]),
     )
-    counts = tagged.groupBy(F.window("seen_at", "1 hour"), "list_id").agg(F.count("*").alias("hits"))
+    counts = tagged.groupBy(F.window(F.window_time("window"), "1 hour"), "list_id").agg(F.sum("hits").alias("hits"))
     out = counts.select(F.col("window.start").alias("window_start"), "list_id", "hits")
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return _trigger(writer.outputMode("append"), once).start()

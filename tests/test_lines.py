@@ -2,8 +2,8 @@
 
 import pytest
 
-from rangecover.functions.lines import line_fields, text_range_error
-from rangecover.sources.text import read_range_text, write_range_text
+from rangecover.operators.ranges import with_range_error
+from rangecover.sources.text import parse_range_lines, read_range_text, write_range_text
 
 LINES = [
     ("1.2.3.4 ,  1.2.3.9", None, ("1.2.3.4", "1.2.3.9")),
@@ -33,9 +33,7 @@ LINES = [
 @pytest.fixture(scope="module")
 def parsed(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(LINES)], "i int, value string")
-    start, end = line_fields("value")
-    out = df.select("i", start.alias("s"), end.alias("e"), text_range_error(start, end).alias("error"))
-    return {r.i: r for r in out.collect()}
+    return {r.i: r for r in with_range_error(parse_range_lines(df), "start", "end").collect()}
 
 
 @pytest.mark.parametrize("i", range(len(LINES)))
@@ -44,7 +42,7 @@ def test_line(parsed, i):
     row = parsed[i]
     assert row.error == error
     if fields is not None:
-        assert (row.s, row.e) == fields
+        assert (row.start, row.end) == fields
 
 
 def test_text_round_trip_keeps_line_numbers(spark, tmp_path):
@@ -52,7 +50,7 @@ def test_text_round_trip_keeps_line_numbers(spark, tmp_path):
     df = spark.createDataFrame(lines, "start string, end string").repartition(3)
     target = str(tmp_path / "out")
     write_range_text(df.coalesce(1), target, single_file=True)
-    back = read_range_text(spark, target)
+    back = read_range_text(spark, target, numbered=True)
     rows = sorted((r.line_no, r.start, r.end) for r in back.collect())
     assert [r[0] for r in rows] == list(range(1, 201))
     assert sorted((s, e) for _, s, e in rows) == sorted(lines)
@@ -68,7 +66,7 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
     before = spark.conf.get(key)
     spark.conf.set(key, "4096")
     try:
-        back = read_range_text(spark, target)
+        back = read_range_text(spark, target, numbered=True)
         assert back.rdd.getNumPartitions() > 10
         rows = sorted((r.line_no, r.start) for r in back.collect())
     finally:
