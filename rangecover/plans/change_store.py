@@ -1,36 +1,98 @@
 """A stored range table that change batches are merged into.
 
-The table is kept as numbered Parquet snapshots under one folder. Each row
-carries the version of the change that last set it, and deleted rows stay
-as tombstones, so merging a batch again, or merging an older change late,
-leaves the table as it is.
+Rows are spread over a fixed number of parts by a hash of range_id. A merge
+writes a new version of only those parts where a change wins; a part without
+a new version is read from its last one. Each row carries the version of the
+change that last set it, and deleted rows stay as tombstones, so merging a
+batch again, or merging an older change late, leaves the table as it is.
+
+Layout: ``{root}/state/v={version}/part={part}``. A version counts once it is
+completely written. Older versions can still be read; delete them when no
+reader needs them and all their parts have newer versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rangecover.sources.workspace import is_written, list_folder
+from rangecover.streaming.state import STATE_COLUMNS, changes_as_state, initial_state, live_rows, newest_rows
+from rangecover.streaming.versions import committed_versions, snapshot_path
+
+PARTS = 256
+STATE_SCHEMA = (
+    "range_id long, list_id long, start_ip string, end_ip string, ver_at timestamp, ver_id long, deleted boolean"
+)
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("range_id"), F.lit(PARTS)).cast("int")
+
+
+def _write(rows: DataFrame, root: str, version: int) -> None:
+    # Rebalancing puts a part's rows together, and splits a part too large for one task.
+    placed = rows.withColumn("part", _part()).hint("rebalance", "part")
+    placed.write.mode("overwrite").partitionBy("part").parquet(snapshot_path(root, "state", version))
 
-from rangecover.sources.workspace import path_exists
-from rangecover.streaming.state import initial_state, live_rows, merge_state
-from rangecover.streaming.versions import committed_versions, snapshot_path, write_snapshot
+
+def _locations(spark: SparkSession, root: str, version: int | None) -> dict[int, str]:
+    """Where the newest files of each part lie, up to and including ``version``."""
+    found = {}
+    for v in committed_versions(spark, root, "state"):
+        if version is None or v <= version:
+            folder = snapshot_path(root, "state", v)
+            for name in list_folder(spark, folder):
+                if name.startswith("part="):
+                    found[int(name[5:])] = f"{folder}/{name}"
+    return found
+
+
+def _read(spark: SparkSession, locations: list[str]) -> DataFrame:
+    if not locations:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*locations)
+
+
+def has_range_store(spark: SparkSession, root: str) -> bool:
+    return is_written(spark, snapshot_path(root, "state", 0))
 
 
 def create_range_store(spark: SparkSession, base: DataFrame, root: str) -> None:
-    """Store ``base`` (range_id, list_id, start_ip, end_ip) as version 0; fails if it exists."""
-    if path_exists(spark, f"{root}/state"):
+    """Store ``base`` (range_id, list_id, start_ip, end_ip) as version 0; fails if it exists.
+
+    Of rows with the same range_id one is kept.
+    """
+    if has_range_store(spark, root):
         raise FileExistsError(root)
-    write_snapshot(initial_state(base), root, "state", 0)
+    _write(newest_rows(initial_state(base)), root, 0)
+
 
+def merge_changes(spark: SparkSession, root: str, changes: DataFrame, version: int | None = None) -> int:
+    """Merge a change batch into the stored table; returns the version that holds it.
 
-def merge_changes(spark: SparkSession, root: str, changes: DataFrame) -> int:
-    """Merge a change batch into the stored table; returns the new version number."""
-    current = committed_versions(spark, root, "state")[-1]
-    merged = merge_state(spark.read.parquet(snapshot_path(root, "state", current)), changes)
-    write_snapshot(merged, root, "state", current + 1)
+    Without ``version`` it becomes the next one, unless the table holds all the
+    changes already. With it, the merge builds on the versions before and
+    replaces that one, so a batch with a fixed number can be run again.
+    """
+    current = committed_versions(spark, root, "state")[-1] if version is None else version - 1
+    locations = _locations(spark, root, current)
+    new = changes_as_state(changes)
+    # At most PARTS numbers come to the driver, here and below.
+    named = [r[0] for r in new.select(_part()).distinct().collect()]
+    stored = _read(spark, [locations[p] for p in named if p in locations])
+    both = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    newest = F.max_by("new", F.struct("ver_at", "ver_id", ~F.col("new")))
+    winners = both.groupBy("range_id").agg(newest.alias("new")).filter("new")
+    touched = [r[0] for r in winners.select(_part()).distinct().collect()]
+    if not touched:
+        return current
+    rows = _read(spark, [locations[p] for p in touched if p in locations])
+    changed = new.filter(_part().isin(touched)).select(*STATE_COLUMNS)
+    _write(newest_rows(rows.unionByName(changed)), root, current + 1)
     return current + 1
 
 
 def read_range_store(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The rows present in the stored table (latest version unless one is given)."""
-    v = committed_versions(spark, root, "state")[-1] if version is None else version
-    return live_rows(spark.read.parquet(snapshot_path(root, "state", v)))
+    return live_rows(_read(spark, list(_locations(spark, root, version).values())))

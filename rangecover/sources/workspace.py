@@ -37,6 +37,14 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def list_folder(spark: SparkSession, location: str) -> list[str]:
+    """The names of what lies in a folder; none if there is no such folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def is_written(spark: SparkSession, location: str) -> bool:
     """Whether a table was ever completely written there; a stopped first write doesn't count."""
     return path_exists(spark, f"{location}/_SUCCESS")

@@ -25,9 +25,9 @@ from rangecover.operators.coverage import (
 )
 from rangecover.operators.lookup import locate
 from rangecover.operators.ranges import evaluate_once, keep_ordered, valid_ranges, with_range_error
+from rangecover.plans.change_store import create_range_store, has_range_store, merge_changes, read_range_store
 from rangecover.sources.text import number_lines, parse_range_lines
 from rangecover.sources.workspace import is_written
-from rangecover.streaming.state import initial_state, live_rows, merge_state
 from rangecover.streaming.versions import latest_before, snapshot_path, write_snapshot
 
 # Late hits up to two days behind must still count; the watermark waits longer.
@@ -117,17 +117,19 @@ def start_change_merge(
 ) -> StreamingQuery:
     """Merge the change log into the range table as changes are delivered.
 
-    The table is kept as snapshots ``{root}/state`` with per-row versions and
-    tombstones, so late and repeated changes are handled exactly (see
-    ``rangecover.streaming.state``). With ``publish_exclusive`` every batch
+    The table is kept under ``root`` as a stored range table, of which a batch
+    rewrites only the parts it changes; late and repeated changes are handled
+    exactly (see ``rangecover.plans.change_store``). With ``publish_exclusive`` every batch
     also writes the exclusive stretches of the new table to ``{root}/exclusive``.
     """
+    if not has_range_store(spark, root):
+        create_range_store(spark, base, root)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = latest_before(spark, root, "state", batch_id)
-        state = initial_state(base) if prev is None else spark.read.parquet(snapshot_path(root, "state", prev))
-        write_snapshot(merge_state(state, df), root, "state", batch_id)
+        version = batch_id + 1  # version 0 is the table as it was
+        merge_changes(spark, root, df, version)
         if publish_exclusive:
-            rows = live_rows(spark.read.parquet(snapshot_path(root, "state", batch_id)))
+            rows = read_range_store(spark, root, version)
             result = exclusive_ranges(valid_ranges(rows).select("lo", "hi"))
             write_snapshot(result, root, "exclusive", batch_id)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rangecover.sources.workspace import is_written, list_folder
+
 
 def snapshot_path(root: str, name: str, version: int) -> str:
     return f"{root.rstrip('/')}/{name}/v={version:010d}"
@@ -16,18 +18,9 @@ def snapshot_path(root: str, name: str, version: int) -> str:
 
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     """Versions of ``name`` whose write completed (they hold a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
-    fs = folder.getFileSystem(conf)
-    if not fs.exists(folder):
-        return []
-    out = []
-    for status in fs.listStatus(folder):
-        leaf = status.getPath().getName()
-        if leaf.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(leaf[2:]))
-    return sorted(out)
+    folder = f"{root.rstrip('/')}/{name}"
+    numbers = sorted(int(leaf[2:]) for leaf in list_folder(spark, folder) if leaf.startswith("v="))
+    return [n for n in numbers if is_written(spark, snapshot_path(root, name, n))]
 
 
 def latest_before(spark: SparkSession, root: str, name: str, version: int) -> int | None:

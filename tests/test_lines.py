@@ -73,3 +73,16 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
         spark.conf.set(key, before)
     assert [r[0] for r in rows] == list(range(1, n + 1))
     assert [r[1] for r in rows] == [s for s, _ in lines]
+
+
+def test_unnumbered_text_is_read_once(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("10.0.0.1, 10.0.0.9\n")
+    plan = read_range_text(spark, str(tmp_path)).select("start", "end")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Join" not in plan
+
+
+def test_single_file_is_sorted(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id", "cast(id as string) start", "'x' end").repartition(7)
+    write_range_text(rows, str(tmp_path / "out"), single_file=True, order="id")
+    (file,) = (tmp_path / "out").glob("part-*.txt")
+    assert file.read_text().splitlines() == [f"{i}, x" for i in range(500)]

@@ -1,5 +1,6 @@
 """Incremental refresh equals recomputing from scratch, and resumes after a stop."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -68,3 +69,19 @@ def test_stored_table_merge_is_idempotent(spark, data_dir, tmp_path):
     b = sorted(map(tuple, read_range_store(spark, root, again).collect()), key=str)
     assert a == b
     assert a == sorted(map(tuple, apply_changes(base, changes).collect()), key=str)
+
+
+def test_merge_rewrites_only_changed_parts(spark, tmp_path):
+    base = spark.range(1000).selectExpr("id range_id", "1L list_id", "'10.0.0.1' start_ip", "'10.0.0.9' end_ip")
+    root = str(tmp_path / "store")
+    create_range_store(spark, base, root)
+    when = datetime.datetime(2026, 10, 1)
+    columns = "change_id long, range_id long, op string, list_id long, start_ip string, end_ip string, changed_at timestamp"
+    change = spark.createDataFrame([(1, 7, "update", 2, "10.0.0.2", "10.0.0.9", when)], columns)
+    assert merge_changes(spark, root, change) == 1
+    parts = [f for f in os.listdir(f"{root}/state/v=0000000001") if f.startswith("part=")]
+    assert len(parts) == 1
+    assert merge_changes(spark, root, change) == 1  # nothing new, so no new version
+    rows = {r.range_id: r.start_ip for r in read_range_store(spark, root).collect()}
+    assert len(rows) == 1000 and rows[7] == "10.0.0.2" and rows[8] == "10.0.0.1"
+    assert {r.start_ip for r in read_range_store(spark, root, 0).collect()} == {"10.0.0.1"}

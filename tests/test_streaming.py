@@ -1,6 +1,7 @@
 """Streaming jobs: a stopped query restarted on its checkpoint ends where a
 single run over all the input would, with nothing lost or repeated."""
 
+import datetime
 import os
 import time
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from rangecover.operators.changes import apply_changes
 from rangecover.operators.coverage import exclusive_ranges
 from rangecover.operators.ranges import valid_ranges
+from rangecover.plans.change_store import read_range_store
 from rangecover.sources.tables import read_table
 from rangecover.sources.text import write_range_text
 from rangecover.streaming import jobs
-from rangecover.streaming.state import live_rows
 from rangecover.streaming.versions import read_latest
 
 
@@ -42,7 +43,7 @@ def test_change_merge_resumes(spark, data_dir, tmp_path):
     _deliver(rest.unionByName(first.limit(20)), landing, 2)
     jobs.start_change_merge(spark, landing, base, root, ckpt, publish_exclusive=True).awaitTermination()
     want = apply_changes(base, changes)
-    got = live_rows(read_latest(spark, root, "state"))
+    got = read_range_store(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     expected = exclusive_ranges(valid_ranges(want).select("lo", "hi"))
     published = read_latest(spark, root, "exclusive")
@@ -81,3 +82,34 @@ def test_lines_stream_matches_batch(spark, tmp_path):
     assert got == sorted(want)
     bad = spark.read.parquet(f"{root}/quarantine").collect()
     assert [(b.value, b.error, b.line_no) for b in bad] == [("junk, 10.0.0.1", "bad_start", 2)]
+
+
+def test_hourly_hits_of_one_hot_address(spark, tmp_path):
+    """Made-up hits, nearly all on one address that two lists cover."""
+    start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
+    hits = [(i, start + datetime.timedelta(minutes=i % 120), "10.0.0.7") for i in range(600)]
+    hits += [*hits[:50], (600, start, "10.0.0.200"), (601, start, "11.0.0.1"), (602, start, None)]
+    # The last hit, far ahead, closes all windows before it.
+    hits.append((603, start + datetime.timedelta(days=30), None))
+    landing, sink = str(tmp_path / "in"), str(tmp_path / "hourly")
+    spark.createDataFrame(hits, "hit_id long, seen_at timestamp, address string").coalesce(1).write.parquet(landing)
+    first = 10 << 24
+    ranges = [(1, first, first + 9), (1, first + 5, first + 20), (2, first, first + 255)]
+    ranges = spark.createDataFrame(ranges, "list_id long, lo long, hi long")
+    jobs.start_hourly_hits_per_list(spark, landing, ranges, sink, str(tmp_path / "ckpt")).awaitTermination()
+    rows = spark.read.parquet(sink).select(F.hour("window_start").alias("hour"), "list_id", "hits").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 300), (0, 2, 301), (1, 1, 300), (1, 2, 300)]
+
+
+def test_batch_run_again_adds_no_rows(spark, tmp_path):
+    landing, root, ckpt = tmp_path / "in", tmp_path / "bad", tmp_path / "ckpt"
+    landing.mkdir()
+    for i in range(2):
+        (landing / f"{i}.txt").write_text(f"10.0.0.1\nbad {i}\n")
+        jobs.start_line_quarantine(spark, str(landing), str(root), str(ckpt)).awaitTermination()
+    # A stop after writing and before the commit leaves the last batch to be run again.
+    for name in ("1", ".1.crc"):
+        os.remove(ckpt / "commits" / name)
+    jobs.start_line_quarantine(spark, str(landing), str(root), str(ckpt)).awaitTermination()
+    rows = spark.read.parquet(str(root)).select("value", "line_no").collect()
+    assert sorted(map(tuple, rows)) == [("bad 0", 2), ("bad 1", 2)]
