@@ -6,7 +6,7 @@ a new version is read from its last one. Each row carries the version of the
 change that last set it, and deleted rows stay as tombstones, so merging a
 batch again, or merging an older change late, leaves the table as it is.
 
-Layout: ``{root}/state/v={version}/part={part}``. A version counts once it is
+Layout: ``{root}/parts={how many}/state/v={version}/part={part}``. A version counts once it is
 completely written. Older versions can still be read; delete them when no
 reader needs them and all their parts have newer versions.
 """
@@ -20,28 +20,35 @@ from rangecover.sources.workspace import is_written, list_folder
 from rangecover.streaming.state import STATE_COLUMNS, changes_as_state, initial_state, live_rows, newest_rows
 from rangecover.streaming.versions import committed_versions, snapshot_path
 
-PARTS = 256
 STATE_SCHEMA = (
     "range_id long, list_id long, start_ip string, end_ip string, ver_at timestamp, ver_id long, deleted boolean"
 )
 
 
-def _part() -> Column:
-    return F.pmod(F.xxhash64("range_id"), F.lit(PARTS)).cast("int")
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("range_id"), F.lit(parts)).cast("int")
 
 
-def _write(rows: DataFrame, root: str, version: int) -> None:
+def _store(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """The folder of the completely created store under ``root``, and its number of parts."""
+    for name in list_folder(spark, root):
+        if name.startswith("parts=") and is_written(spark, snapshot_path(f"{root}/{name}", "state", 0)):
+            return f"{root}/{name}", int(name[6:])
+    return None
+
+
+def _write(rows: DataFrame, folder: str, parts: int, version: int) -> None:
     # Rebalancing puts a part's rows together, and splits a part too large for one task.
-    placed = rows.withColumn("part", _part()).hint("rebalance", "part")
-    placed.write.mode("overwrite").partitionBy("part").parquet(snapshot_path(root, "state", version))
+    placed = rows.withColumn("part", _part(parts)).hint("rebalance", "part")
+    placed.write.mode("overwrite").partitionBy("part").parquet(snapshot_path(folder, "state", version))
 
 
-def _locations(spark: SparkSession, root: str, version: int | None) -> dict[int, str]:
+def _locations(spark: SparkSession, store: str, version: int | None) -> dict[int, str]:
     """Where the newest files of each part lie, up to and including ``version``."""
     found = {}
-    for v in committed_versions(spark, root, "state"):
+    for v in committed_versions(spark, store, "state"):
         if version is None or v <= version:
-            folder = snapshot_path(root, "state", v)
+            folder = snapshot_path(store, "state", v)
             for name in list_folder(spark, folder):
                 if name.startswith("part="):
                     found[int(name[5:])] = f"{folder}/{name}"
@@ -55,17 +62,18 @@ def _read(spark: SparkSession, locations: list[str]) -> DataFrame:
 
 
 def has_range_store(spark: SparkSession, root: str) -> bool:
-    return is_written(spark, snapshot_path(root, "state", 0))
+    return _store(spark, root) is not None
 
 
-def create_range_store(spark: SparkSession, base: DataFrame, root: str) -> None:
+def create_range_store(spark: SparkSession, base: DataFrame, root: str, parts: int = 16) -> None:
     """Store ``base`` (range_id, list_id, start_ip, end_ip) as version 0; fails if it exists.
 
-    Of rows with the same range_id one is kept.
+    Of rows with the same range_id one is kept. Merges rewrite whole parts, so
+    choose more of them for a large table: a few GB each is a good size.
     """
     if has_range_store(spark, root):
         raise FileExistsError(root)
-    _write(newest_rows(initial_state(base)), root, 0)
+    _write(newest_rows(initial_state(base)), f"{root}/parts={parts}", parts, 0)
 
 
 def merge_changes(spark: SparkSession, root: str, changes: DataFrame, version: int | None = None) -> int:
@@ -75,24 +83,26 @@ def merge_changes(spark: SparkSession, root: str, changes: DataFrame, version: i
     changes already. With it, the merge builds on the versions before and
     replaces that one, so a batch with a fixed number can be run again.
     """
-    current = committed_versions(spark, root, "state")[-1] if version is None else version - 1
-    locations = _locations(spark, root, current)
+    store, parts = _store(spark, root)
+    current = committed_versions(spark, store, "state")[-1] if version is None else version - 1
+    locations = _locations(spark, store, current)
     new = changes_as_state(changes)
-    # At most PARTS numbers come to the driver, here and below.
-    named = [r[0] for r in new.select(_part()).distinct().collect()]
+    # At most one number for each part comes to the driver, here and below.
+    named = [r[0] for r in new.select(_part(parts)).distinct().collect()]
     stored = _read(spark, [locations[p] for p in named if p in locations])
     both = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
     newest = F.max_by("new", F.struct("ver_at", "ver_id", ~F.col("new")))
     winners = both.groupBy("range_id").agg(newest.alias("new")).filter("new")
-    touched = [r[0] for r in winners.select(_part()).distinct().collect()]
+    touched = [r[0] for r in winners.select(_part(parts)).distinct().collect()]
     if not touched:
         return current
     rows = _read(spark, [locations[p] for p in touched if p in locations])
-    changed = new.filter(_part().isin(touched)).select(*STATE_COLUMNS)
-    _write(newest_rows(rows.unionByName(changed)), root, current + 1)
+    changed = new.filter(_part(parts).isin(touched)).select(*STATE_COLUMNS)
+    _write(newest_rows(rows.unionByName(changed)), store, parts, current + 1)
     return current + 1
 
 
 def read_range_store(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The rows present in the stored table (latest version unless one is given)."""
-    return live_rows(_read(spark, list(_locations(spark, root, version).values())))
+    store, _ = _store(spark, root)
+    return live_rows(_read(spark, list(_locations(spark, store, version).values())))

@@ -79,7 +79,7 @@ def test_merge_rewrites_only_changed_parts(spark, tmp_path):
     columns = "change_id long, range_id long, op string, list_id long, start_ip string, end_ip string, changed_at timestamp"
     change = spark.createDataFrame([(1, 7, "update", 2, "10.0.0.2", "10.0.0.9", when)], columns)
     assert merge_changes(spark, root, change) == 1
-    parts = [f for f in os.listdir(f"{root}/state/v=0000000001") if f.startswith("part=")]
+    parts = [f for f in os.listdir(f"{root}/parts=16/state/v=0000000001") if f.startswith("part=")]
     assert len(parts) == 1
     assert merge_changes(spark, root, change) == 1  # nothing new, so no new version
     rows = {r.range_id: r.start_ip for r in read_range_store(spark, root).collect()}
