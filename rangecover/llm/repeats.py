@@ -6,8 +6,9 @@ suffixes are sorted, and the rest follow from them: each string of ``LENGTH``
 bytes belongs to the smallest hashed k-gram within it, which neighbouring
 strings mostly share and equal strings always share. Spark's external sort
 brings stretches with the same k-gram and the same bytes side by side; all but
-the first of them are repeats as a whole. Only where stretches share the k-gram
-but not all bytes, at the ends of repeats, are single strings compared.
+the first of them are repeats as a whole. Single strings are compared only where
+stretches share the k-gram but not all bytes, at the ends of repeats, and in
+stretches that hold their k-gram more than once and so may repeat themselves.
 """
 
 from __future__ import annotations
@@ -63,16 +64,18 @@ class Hashes:
 
 
 def stretches(data: np.ndarray, starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``text, at, size, gram, bytes`` of the stretches of all texts in ``data``.
+    """``text, at, size, gram, bytes, again`` of the stretches of all texts in ``data``.
 
     Text i begins at ``starts[i]`` and has ``strings[i]`` strings of ``LENGTH``
     bytes. A stretch is ``size`` strings in a row that share their smallest
-    k-gram.
+    k-gram; ``again`` tells that the k-gram stands in it more than once, as it
+    must if two of its strings are equal.
     """
     hashes = Hashes(data)
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
-    least, width, most = hashes.at(slice(0, len(data) - GRAM + 1), slice(GRAM, None)), 1, LENGTH - GRAM + 1
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2 + (np.empty(0, bool),)
+    grams = hashes.at(slice(0, len(data) - GRAM + 1), slice(GRAM, None))
+    least, width, most = grams, 1, LENGTH - GRAM + 1
     while width < most:
         step = min(width, most - width)
         least = np.minimum(least[: len(least) - step], least[step:])
@@ -87,7 +90,17 @@ def stretches(data: np.ndarray, starts: np.ndarray, strings: np.ndarray) -> tupl
     first = np.repeat(first, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     size = np.diff(first, append=len(gram))
     begin = where[first]
-    return text[first], at[first], size, gram[first], hashes.at(begin, begin + size + LENGTH - 1)
+    again = _stand_again(grams, gram[first], begin, size + LENGTH - GRAM)
+    return text[first], at[first], size, gram[first], hashes.at(begin, begin + size + LENGTH - 1), again
+
+
+def _stand_again(grams: np.ndarray, wanted: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Whether each wanted value stands more than once among ``count`` grams from ``begin`` on."""
+    if not len(wanted):
+        return np.empty(0, bool)
+    start = np.cumsum(count) - count
+    found = grams[np.arange(count.sum()) + np.repeat(begin - start, count)] == np.repeat(wanted, count)
+    return np.add.reduceat(found, start, dtype=np.int64) > 1
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -109,7 +122,7 @@ def _rows(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kind[k]) for c, k in zip(columns, kinds, strict=True)], list(names))
 
 
-STRETCH = f"gram long, bytes long, {PLACE}, at long, size int"
+STRETCH = f"gram long, bytes long, {PLACE}, at long, size int, again boolean"
 
 
 def sampled(docs: DataFrame) -> DataFrame:
@@ -119,8 +132,8 @@ def sampled(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for data, starts, strings, row, offset in _pieces(utf8(batch.column(2))):
-                text, at, size, gram, content = stretches(data, starts, strings)
-                yield _rows(STRETCH, gram.view(np.int64), content.view(np.int64), ids[row[text]], versions[row[text]], offset[text] + at, size)
+                text, at, size, gram, content, again = stretches(data, starts, strings)
+                yield _rows(STRETCH, gram.view(np.int64), content.view(np.int64), ids[row[text]], versions[row[text]], offset[text] + at, size, again)
 
     return docs.mapInArrow(run, STRETCH)
 
@@ -129,8 +142,9 @@ def settled(stretches: DataFrame) -> DataFrame:
     """Stretches that repeat as a whole (``whole``), and those left to compare string by string.
 
     In sorted order all stretches of one k-gram adjoin, equal ones first place
-    first. The first of its kind is left over only if its k-gram also has other
-    stretches, or may have some beyond the partition's edge.
+    first. The first of its kind is left over only if it may repeat itself, or if
+    its k-gram also has other stretches or may have some beyond the partition's
+    edge.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +152,10 @@ def settled(stretches: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            columns = [c.to_numpy() for c in batch.columns]
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             if held is not None:
                 columns = [np.concatenate([h, c]) for h, c in zip(held, columns, strict=True)]
-            gram, content, ids, versions, at, size = columns
+            gram, content, ids, versions, at, size, again = columns
             new = np.concatenate([[True], (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])])
             first = np.flatnonzero(new)
             origin = np.repeat(first, np.diff(first, append=len(new)))
@@ -149,10 +163,10 @@ def settled(stretches: DataFrame) -> DataFrame:
             same = gram[first[1:]] == gram[first[:-1]]
             mixed = np.concatenate([[mixed_before], same]) | np.concatenate([same, [False]])
             held, mixed_before = [c[first[-1:]] for c in columns], bool(mixed[-1])
-            kept = np.concatenate([np.flatnonzero(later), first[:-1][mixed[:-1]]])
+            kept = np.concatenate([np.flatnonzero(later), first[:-1][(mixed | again[first])[:-1]]])
             yield _rows(LEFT, gram[kept], ids[kept], versions[kept], at[kept], size[kept], later[kept])
         if held is not None:
-            gram, _, ids, versions, at, size = held
+            gram, _, ids, versions, at, size, _ = held
             yield _rows(LEFT, gram, ids, versions, at, size, np.zeros(1, bool))
 
     order = ["gram", "bytes", "doc_id", "version", "at"]

@@ -38,6 +38,15 @@ def test_matches_plain_scan(spark, monkeypatch, most):
     assert got == plain(docs)
 
 
+def test_passages_that_only_repeat_themselves(spark):
+    # Each made-up text has its own k-grams, so none shares a stretch with another.
+    texts = ["x" * 150, "Ea " * 50, "-" * 227, "=" * (99 + 3 * R.LONGEST), "".join(map(chr, range(48, 117))) * 3, "#" * 101, "#" * 101]
+    docs = list(enumerate(texts))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in R.without_repeats(frame).collect()}
+    assert got == plain(docs) and got[0][1] == 149
+
+
 def test_long_text_is_cut_without_loss(spark):
     rng = random.Random(8)
     half = "".join(rng.choice("abcdefgh") for _ in range(R.CHUNK + 1234))
