@@ -4,7 +4,8 @@ A page is judged by the longest rule that fits its URL. Pages that no rule
 fits take the decision of the group of addresses they are equivalent to:
 addresses that differ only in what servers redirect away (scheme, ``www.``,
 fragment, tracking parameters, a closing slash), and addresses that pages name
-as their canonical link or forward to. Built-in DataFrame functions only.
+as their canonical link or forward to, crawled or not. Built-in DataFrame functions
+only.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rangecover.llm.columns import ascii_lower
 from rangecover.llm.components import connected_components
+from rangecover.sources.workspace import checkpoint_root
 
 #: Query parameters that tell where a visitor came from, not what is shown.
 TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
@@ -70,28 +72,64 @@ def named_targets(html: Column) -> Column:
     )
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """``target`` as a full URL, if it is relative to the URL ``base``."""
+    scheme = F.regexp_extract(base, r"^([^:/?#]+:)", 1)
+    site = F.regexp_extract(base, r"^([^:/?#]+://[^/?#]*)", 1)
+    path = url_path(base)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"^(.*/)", 1))
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"^([^#]*)", 1), target))
+        .otherwise(F.concat(site, folder, target))
+    )
+    return F.when(url_path(full).rlike(r"/\.\.?(/|\z)"), _without_dots(full)).otherwise(full)
+
+
+def _without_dots(url: Column) -> Column:
+    """The URL with ``.`` and ``..`` in its path followed."""
+    steps = F.split(F.regexp_replace(url_path(url), r"(/\.\.?)\z", "$1/"), "/")
+
+    def walk(done: Column, step: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+
+    path = F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.array(F.lit("")), walk), "/")
+    return F.concat(F.regexp_extract(url, r"^([^:/?#]+://[^/?#]*)", 1), path, F.regexp_extract(url, r"^[^?#]*(.*)", 1))
+
+
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], redirects: DataFrame | None = None, default: str = "allow") -> DataFrame:
     """``page_id, host, path, rule, verdict, alias_group`` for every row of ``pages``.
 
     A page's own rule decides. Without one, the page takes the decision of its
     alias group: allow if a rule allows any member, else block if a rule
-    blocks any, else ``default``. ``redirects`` may add observed redirects as
-    ``source, target`` URLs. Relative targets and null or hostless URLs have
-    no aliases. Repeated rows are judged alike, each on its own row.
+    blocks any, else ``default``. Members are all addresses that links and
+    redirects name, also those that are no row of ``pages``. ``redirects`` may
+    add observed redirects as ``source, target`` URLs. Relative targets start
+    from the URL that names them. Null and hostless URLs have no aliases.
+    Repeated rows are judged alike, each on its own row.
     """
     url = F.col("url")
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = pages.select("page_id", F.coalesce(url_host(url), F.lit("")).alias("host"), F.coalesce(url_path(url), F.lit("")).alias("path"), plain_address(url).alias("address"))
     judged = judged.select("*", rule.alias("rule"), verdict.alias("own"))
 
-    edges = pages.select(plain_address(url).alias("source"), F.explode(named_targets(F.col("html"))).alias("target"))
-    edges = edges.where("target != ''").select("source", plain_address(F.col("target")).alias("target"))
+    links = pages.select(url.alias("source"), F.explode(named_targets(F.col("html"))).alias("target")).where("target != ''")
     if redirects is not None:
-        edges = edges.unionByName(redirects.select(plain_address(F.col("source")).alias("source"), plain_address(F.col("target")).alias("target")))
+        links = links.unionByName(redirects.select("source", "target"))
+    checkpoint_root(pages.sparkSession)
+    links = links.select("source", resolved(F.col("target"), F.col("source")).alias("target")).distinct().checkpoint()  # pages are parsed once
+    edges = links.select(plain_address(F.col("source")).alias("source"), plain_address(F.col("target")).alias("target"))
     groups = connected_components(edges, "source", "target").select(F.col("node").alias("address"), "component")
 
     placed = judged.join(groups, "address", "left").withColumn("alias_group", F.coalesce("component", "address"))
-    ruled = placed.where("own is not null and alias_group is not null")
+    named = links.select(F.explode(F.array("source", "target")).alias("url"))
+    named = named.select(plain_address(url).alias("address"), fitting_rule(url_host(url), url_path(url), rules)[1].alias("own")).where("own is not null").distinct()
+    named = named.join(groups, "address", "left").select(F.coalesce("component", "address").alias("alias_group"), "own")
+    ruled = placed.select("alias_group", "own").unionByName(named).where("own is not null and alias_group is not null")
     decided = ruled.groupBy("alias_group").agg(F.min("own").alias("inherited"))  # "allow" sorts before "block"
     out = placed.join(decided, "alias_group", "left")
     return out.select("page_id", "host", "path", "rule", F.coalesce("own", "inherited", F.lit(default)).alias("verdict"), "alias_group")

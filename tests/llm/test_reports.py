@@ -57,6 +57,17 @@ def test_blocked_pages_take_their_aliases_along(spark):
     assert judge_pages(pages.limit(0), block).count() == 0
 
 
+def test_links_to_pages_that_were_not_crawled(spark):
+    forward = '<meta http-equiv="refresh" content="0; url={}">'
+    targets = ["http://bad.example/x/1", "/es/x", "//bad.example/x/2", "../es/./y", "/en/x", "es/z", "?es/"]
+    rows = [(i, f"http://site{i}.example/a/b", forward.format(t)) for i, t in enumerate(targets)]
+    rules = [("block", "bad.example/x/"), ("block", "example/es/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id for r in judge_pages(pages, rules).where("verdict = 'block'").collect()} == {0, 1, 2, 3}
+    redirects = spark.createDataFrame([("http://site4.example/en/x", "http://bad.example/x/")], "source string, target string")
+    assert {r.page_id for r in judge_pages(pages, rules, redirects).where("verdict = 'block'").collect()} == {0, 1, 2, 3, 4}
+
+
 def test_components_of_a_random_graph(spark):
     rng = random.Random(10)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(0, n) for n in range(400, 450)] + [(n, n + 1) for n in range(500, 560)]
