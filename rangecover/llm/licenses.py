@@ -1,11 +1,12 @@
-"""License notices in documents: exact phrases, and lines close to known wordings.
+"""License notices in documents: exact phrases, and passages close to known wordings.
 
-Lines are joined with license templates by set containment. All words are
-ordered by how many documents hold them. A line that holds enough of a
+Texts are joined with license templates by set containment. All words are
+ordered by how many documents hold them. A text that holds enough of a
 template must hold one of its rarest words (prefix filter), have enough words
 at all (length filter), and meet that word early enough for the rest to fit
-(positional filter). Only lines that pass are compared in full, and no line
-that meets the threshold is missed.
+(positional filter). In texts that pass, every window of words somewhat longer
+than the template is compared in full, across line ends, so no window that
+meets the threshold is missed.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ TEMPLATES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: A window has so many words for each word of its template, so that a few words put in between do no harm.
+ROOM = 1.5
+
 #: Lower-cases A to Z and turns every other ASCII character that is no digit into a space.
 WORD_BYTES = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256))
 
@@ -59,11 +63,11 @@ def template_word_counts(docs: DataFrame, templates: Mapping[str, str] = TEMPLAT
 
 
 class TemplateIndex:
-    """Finds the templates that a set of words holds to at least ``threshold``."""
+    """Finds the templates that a window of words holds to at least ``threshold``."""
 
     def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], threshold: float):
         self.order = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.sets, self.labels, self.least = [], [], []
+        self.sets, self.labels, self.least, self.widths = [], [], [], []
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for text, label in templates.items():
             ordered = sorted(set(text.encode().split()), key=self.order.__getitem__)
@@ -73,9 +77,12 @@ class TemplateIndex:
             self.sets.append(frozenset(ordered))
             self.labels.append(label)
             self.least.append(least)
+            self.widths.append(math.ceil(ROOM * len(text.split())))
         self.rare = frozenset(self.prefixes)
 
-    def search(self, block: frozenset[bytes]) -> Iterator[tuple[str, float]]:
+    def search(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and largest share of every template that some window of ``words`` holds."""
+        block = frozenset(words)
         known = sorted((w for w in block if w in self.order), key=self.order.__getitem__)
         tried = set()
         for seen, word in enumerate(known):
@@ -85,17 +92,29 @@ class TemplateIndex:
                 tried.add(t)  # this is the rarest word shared with t
                 if min(len(self.sets[t]) - at, len(known) - seen) < self.least[t]:
                     continue
-                shared = len(self.sets[t] & block)
+                if len(self.sets[t] & block) < self.least[t]:
+                    continue
+                shared = self._most_shared(t, words)
                 if shared >= self.least[t]:
                     yield self.labels[t], shared / len(self.sets[t])
 
+    def _most_shared(self, t: int, words: list[bytes]) -> int:
+        """How many distinct words of template ``t`` the best window holds."""
+        width, most = self.widths[t], 0
+        last = dict.fromkeys(self.sets[t], -width)
+        for at, word in enumerate(words):
+            if word in last:
+                last[word] = at
+                most = max(most, sum([p > at - width for p in last.values()]))
+        return most
+
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` for every row.
 
     ``n_base`` counts the places of ``phrases`` and ``first_word`` and
     ``last_word`` are the first and last of their starts (null without any).
-    ``labels`` adds those of lines that hold at least ``threshold`` of a
+    ``labels`` adds those of passages that hold at least ``threshold`` of a
     template's distinct words. ``score`` is 1 with a phrase, else the largest
     such share, else 0. Null texts count as empty; repeated rows are each
     scanned.
@@ -132,8 +151,7 @@ def _scan_text(text: bytes, marks: list[tuple[bytes, str]], index: TemplateIndex
             at = joined.find(mark, at + 1)
     labels, score = set(base), 1.0 if base else 0.0
     if not index.rare.isdisjoint(held):
-        for line in text.split(b"\n"):
-            for label, share in index.search(frozenset(line.translate(WORD_BYTES).split())):
-                labels.add(label)
-                score = max(score, share)
+        for label, share in index.search(held):
+            labels.add(label)
+            score = max(score, share)
     return len(held), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score

@@ -35,6 +35,14 @@ def test_license_notices(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_wrapped_notices_and_long_lines(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following\n# conditions are met:"
+    terms = "Licensed under the terms of the\nApache License, Version 2.0"
+    scattered = " ".join(w + " word" * 30 for w in "released under the mit license".split())
+    docs = spark.createDataFrame(list(enumerate([bsd, terms, scattered, scattered + " Released under\nthe MIT License."])), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {0: "bsd", 1: "apache-2.0", 2: "", 3: "mit"}
+
+
 def test_blocked_pages_take_their_aliases_along(spark):
     canonical = '<link rel="canonical" href="{}">'
     rows = [
