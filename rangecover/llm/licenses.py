@@ -12,6 +12,7 @@ meets the threshold is missed.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -24,19 +25,20 @@ from rangecover.llm.arrow import utf8
 #: Phrases that settle a label wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: The opening words of public licenses and of the notices that name them.
+#: The opening words of public licenses and of the notices that name them. What stands in brackets
+#: tells a license from others with like wordings: a passage must hold it, its words in a row.
 TEMPLATES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "released under the [mit] license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and [associated documentation] files": "mit",
+    "licensed under the [apache] license version [2] 0": "apache-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
-    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
-    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this work is licensed under the [gnu general public] license version [3]": "gpl-3.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the [gnu general public] license": "gpl",
+    "this source code form is subject to the terms of the [mozilla] public license v [2] 0": "mpl-2.0",
+    "licensed under cc by [nc 4] 0": "cc-by-nc-4.0",
+    "this work is licensed under a creative commons [attribution 4] 0 international license": "cc-by-4.0",
+    "permission to use copy modify and or distribute this software for any purpose [with or without fee] is hereby granted": "isc",
+    "this is free and [unencumbered] software released into the public domain": "unlicense",
 }
 
 #: A window has so many words for each word of its template, so that a few words put in between do no harm.
@@ -46,9 +48,13 @@ ROOM = 1.5
 WORD_BYTES = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256))
 
 
+def _words(template: str) -> list[bytes]:
+    return template.encode().translate(WORD_BYTES).split()
+
+
 def template_word_counts(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, text_col: str = "text") -> dict[bytes, int]:
     """How many documents hold each template word, counted over the whole corpus."""
-    vocabulary = frozenset(w for text in templates for w in text.encode().split())
+    vocabulary = frozenset(w for text in templates for w in _words(text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
@@ -67,17 +73,18 @@ class TemplateIndex:
 
     def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], threshold: float):
         self.order = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.sets, self.labels, self.least, self.widths = [], [], [], []
+        self.sets, self.labels, self.least, self.widths, self.names = [], [], [], [], []
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for text, label in templates.items():
-            ordered = sorted(set(text.encode().split()), key=self.order.__getitem__)
+            ordered = sorted(set(_words(text)), key=self.order.__getitem__)
             least = math.ceil(threshold * len(ordered) - 1e-9)
             for at, word in enumerate(ordered[: len(ordered) - least + 1]):
                 self.prefixes[word].append((len(self.sets), at))
             self.sets.append(frozenset(ordered))
             self.labels.append(label)
             self.least.append(least)
-            self.widths.append(math.ceil(ROOM * len(text.split())))
+            self.widths.append(math.ceil(ROOM * len(_words(text))))
+            self.names.append([b" %b " % name.encode() for name in re.findall(r"\[(.+?)\]", text)])
         self.rare = frozenset(self.prefixes)
 
     def search(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
@@ -99,23 +106,32 @@ class TemplateIndex:
                     yield self.labels[t], shared / len(self.sets[t])
 
     def _most_shared(self, t: int, words: list[bytes]) -> int:
-        """How many distinct words of template ``t`` the best window holds."""
+        """How many distinct words of template ``t`` the best window holds, of those that name its license."""
         width, most = self.widths[t], 0
+        if not _holds(words, self.names[t]):
+            return 0
         last = dict.fromkeys(self.sets[t], -width)
         for at, word in enumerate(words):
             if word in last:
                 last[word] = at
-                most = max(most, sum([p > at - width for p in last.values()]))
+                shared = sum([p > at - width for p in last.values()])
+                if shared > most and shared >= self.least[t] and _holds(words[max(0, at - width + 1) : at + 1], self.names[t]):
+                    most = shared
         return most
 
 
+def _holds(words: list[bytes], names: list[bytes]) -> bool:
+    joined = b" " + b" ".join(words) + b" " if names else b""
+    return all(name in joined for name in names)
+
+
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` for every row.
 
     ``n_base`` counts the places of ``phrases`` and ``first_word`` and
     ``last_word`` are the first and last of their starts (null without any).
     ``labels`` adds those of passages that hold at least ``threshold`` of a
-    template's distinct words. ``score`` is 1 with a phrase, else the largest
+    template's distinct words and all that it has in brackets. ``score`` is 1 with a phrase, else the largest
     such share, else 0. Null texts count as empty; repeated rows are each
     scanned.
     """

@@ -43,6 +43,20 @@ def test_wrapped_notices_and_long_lines(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {0: "bsd", 1: "apache-2.0", 2: "", 3: "mit"}
 
 
+def test_notices_of_other_licenses_get_no_label_of_a_like_one(spark):
+    texts = {
+        "Released under the BSD License.": "",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under the Apache License, Version 1.0": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+        "This work is licensed under the GNU General Public License version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in sorted(scan_licenses(docs).collect())] == list(texts.values())
+
+
 def test_blocked_pages_take_their_aliases_along(spark):
     canonical = '<link rel="canonical" href="{}">'
     rows = [
