@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from rangecover.llm import merge_dropout
 from rangecover.llm.decontaminate import without_leaks
-from rangecover.llm.importance import Draw
+from rangecover.llm.importance import clean_documents
 from rangecover.llm.line_windows import drop_repeated_lines
 from rangecover.llm.simhash import one_of_each_group
 from rangecover.sources.workspace import fresh_location
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return Draw(docs, spark.read.parquet(f"{folder}/labels.parquet")).documents()
+    return clean_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import good_documents
 from rangecover.llm.components import connected_components
 from rangecover.llm.importance import Draw, threshold_of_largest
 from rangecover.llm.licenses import scan_licenses
@@ -121,6 +122,24 @@ def test_resampling_keeps_good_held_out_documents(spark):
     assert Draw(odd, spark.createDataFrame([], "doc_id long, quality int, toxic int")).documents().count() == 3
 
 
+def test_cleaning_keeps_all_clean_documents(spark, tmp_path):
+    rng = random.Random(13)
+    docs, labels = [], []
+    for i in range(600):
+        words = [rng.choice("alpha beta gamma delta epsilon zeta".split()) for _ in range(40)]
+        bad = i < 100 and i % 2
+        docs.append((i, " ".join([w + " !! |" for w in words] if bad else words)))
+        if i < 80:
+            labels.append((i, int(not bad), 0))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = {r.doc_id for r in good_documents(spark, frame, str(tmp_path)).collect()}
+    assert kept == {i for i in range(600) if i >= 100 or i % 2 == 0}
+    clean = frame.where("doc_id >= 100 or doc_id % 2 = 0")
+    assert good_documents(spark, clean, str(tmp_path)).count() == 550
+    assert good_documents(spark, clean.where("doc_id >= 100"), str(tmp_path)).count() == 500
+
+
 def test_threshold_is_the_exact_kth_value(spark):
     rng = random.Random(12)
     values = [rng.gauss(0, 1) ** 9 for _ in range(3000)] + [0.5] * 500
