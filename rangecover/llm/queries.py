@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rangecover.llm import merge_dropout
 from rangecover.llm.decontaminate import find_leaks
+from rangecover.llm.identifiers import find_identifiers
 from rangecover.llm.importance import Draw
 from rangecover.llm.licenses import scan_licenses
 from rangecover.llm.line_windows import drop_repeated_lines
@@ -79,3 +80,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, by its form or by the words before it."""
+    return find_identifiers(table(spark, folder, "documents"))
