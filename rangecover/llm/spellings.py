@@ -18,12 +18,12 @@ from rangecover.llm.columns import ascii_lower
 from rangecover.sources.workspace import checkpoint_root
 
 #: Letters of words: A to Z, and the letters and signs from U+00C0 to U+00FF.
-WORD = r"[A-Za-zÀ-ÿ]+"
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 
 #: Shortest word, and fewest occurrences, that count.
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
+WORD = f"[A-Za-zÀ-ÿ]{{{LEAST_LETTERS},}}+"
 
 #: A form is at least so many times as frequent as its variant.
 FACTOR = 10
@@ -35,8 +35,7 @@ LONG = 40
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word, n`` of all words of the texts that are long and frequent enough."""
     words = docs.select(F.explode(F.regexp_extract_all(F.col(f"`{text_col}`"), F.lit(WORD), F.lit(0))).alias("word"))
-    words = words.where(F.length("word") >= LEAST_LETTERS).select(ascii_lower(F.col("word")).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    return words.groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
 def alphabet(n_words: int) -> str:
@@ -58,10 +57,9 @@ def neighbourhood(word: Column, symbols: str) -> Column:
     """
     places = F.sequence(F.lit(1), F.length(word))
     before, after = (lambda i: F.substring(word, F.lit(1), i - 1)), (lambda i: F.substring(word, i + 1, F.length(word)))
-    greater = F.filter(
-        F.flatten(F.transform(places, lambda i: F.transform(F.array(*map(F.lit, symbols)), lambda s: F.concat(before(i), s, after(i))))),
-        lambda w: w > word,
-    )
+    # The symbols after a letter's own are what stands behind it in the alphabet.
+    later = lambda i: F.split(F.call_function("substring_index", F.lit(symbols), F.substring(word, i, F.lit(1)), F.lit(-1)), "")
+    greater = F.flatten(F.transform(places, lambda i: F.transform(F.filter(later(i), lambda s: s != ""), lambda s: F.concat(before(i), s, after(i)))))
     return F.concat(F.array(word), F.array_distinct(F.transform(places, lambda i: F.concat(before(i), after(i)))), greater)
 
 
