@@ -3,9 +3,9 @@
 Each ``start_*`` function starts a query over a folder where files land and
 returns the ``StreamingQuery``. Progress lives in ``checkpoint``: a stopped
 query restarted with the same checkpoint neither loses nor repeats input.
-Jobs whose state is a whole table (the range table, the coverage sums) keep
-it as numbered snapshots written from ``foreachBatch``; the hit streams use
-Spark's own watermarked state.
+State that is a whole table (the range table, the coverage sums) is kept
+as numbered snapshots written from ``foreachBatch``. The streams over traffic
+are in ``rangecover.streaming.hits``.
 """
 
 from __future__ import annotations
@@ -14,27 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rangecover.functions.address import address_to_long, long_to_address
+from rangecover.functions.address import long_to_address
 from rangecover.operators.coverage import (
     boundaries_from_points,
     boundary_points,
-    covered_blocks,
     exclusive_ranges,
     filter_by_depth,
     segments_from_boundaries,
 )
-from rangecover.operators.lookup import locate
-from rangecover.operators.ranges import evaluate_once, keep_ordered, valid_ranges, with_range_error
+from rangecover.operators.ranges import keep_ordered, valid_ranges, with_range_error
 from rangecover.plans.change_store import create_range_store, has_range_store, merge_changes, read_range_store
 from rangecover.sources.text import number_lines, parse_range_lines
-from rangecover.sources.workspace import is_written
 from rangecover.streaming.versions import latest_before, snapshot_path, write_snapshot
 
-# Late hits up to two days behind must still count; the watermark waits longer.
-HIT_DELAY = "3 days"
-# Width of the address buckets used to join hits to list blocks in a stream.
-LOOKUP_BUCKET_BITS = 16
-
 
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -137,101 +129,3 @@ def start_change_merge(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(changes_folder)
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
-
-
-# ---------------------------------------------------------------- hit stream
-
-
-def _hit_stream(spark: SparkSession, hits_folder: str, files_per_batch: int) -> DataFrame:
-    schema = spark.read.parquet(hits_folder).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(hits_folder)
-    # Copies of a hit are whole-row equal, so seen_at is part of the key and
-    # the watermark can drop a hit's state once it is older than the delay.
-    return stream.withWatermark("seen_at", HIT_DELAY).dropDuplicates(["hit_id", "seen_at"])
-
-
-def start_hit_dedupe(
-    spark: SparkSession, hits_folder: str, sink: str, checkpoint: str, once: bool = True, files_per_batch: int = 1
-) -> StreamingQuery:
-    """Append each hit once to the Parquet table ``sink``."""
-    hits = _hit_stream(spark, hits_folder, files_per_batch)
-    writer = hits.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), once).start()
-
-
-def start_hit_owner(
-    spark: SparkSession,
-    hits_folder: str,
-    ranges: DataFrame,
-    root: str,
-    checkpoint: str,
-    once: bool = True,
-    files_per_batch: int = 1,
-) -> StreamingQuery:
-    """Tag each hit with the range owning its address exclusively; append to ``{root}/tagged``.
-
-    The exclusive stretches of the static ``ranges`` (lo, hi, range_id) are
-    computed once and stored; each micro-batch places its distinct addresses
-    in them with the distributed lookup.
-    """
-    runs_location = f"{root}/exclusive_runs"
-    if not is_written(spark, runs_location):
-        exclusive_ranges(ranges, owner="range_id").write.mode("overwrite").parquet(runs_location)
-    runs = spark.read.parquet(runs_location)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        hits = evaluate_once(df.select("hit_id", address_to_long("address").alias("addr")), "addr")
-        points = hits.filter(F.col("addr").isNotNull()).select(F.col("addr").alias("pos")).distinct()
-        owners = locate(points, runs, ["range_id"]).select(F.col("pos").alias("addr"), "range_id")
-        tagged = hits.join(owners, "addr", "left").select("hit_id", "addr", "range_id")
-        _write_batch(tagged, f"{root}/tagged", batch_id)
-
-    hits = _hit_stream(spark, hits_folder, files_per_batch)
-    writer = hits.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, once).start()
-
-
-def list_block_pieces(ranges: DataFrame, bucket_bits: int = LOOKUP_BUCKET_BITS) -> DataFrame:
-    """Per-list merged blocks cut at bucket edges: (bucket, list_id, lo, hi).
-
-    Blocks of one list are disjoint, so a list adds at most one piece per
-    bucket beyond its block count; the stream joins on the bucket.
-    """
-    blocks = covered_blocks(ranges.select("list_id", "lo", "hi"), keys=["list_id"])
-    pieces = blocks.select(
-        "list_id",
-        "lo",
-        "hi",
-        F.explode(F.sequence(F.shiftright("lo", bucket_bits), F.shiftright("hi", bucket_bits))).alias("bucket"),
-    )
-    return pieces
-
-
-def start_hourly_hits_per_list(
-    spark: SparkSession,
-    hits_folder: str,
-    ranges: DataFrame,
-    sink: str,
-    checkpoint: str,
-    once: bool = True,
-    files_per_batch: int = 1,
-) -> StreamingQuery:
-    """Hourly distinct hits per list by event time, appended once each window is final."""
-    pieces_location = f"{sink}_lookup"
-    if not is_written(spark, pieces_location):
-        list_block_pieces(ranges).write.mode("overwrite").parquet(pieces_location)
-    pieces = spark.read.parquet(pieces_location)
-    hits = _hit_stream(spark, hits_folder, files_per_batch)
-    addr = address_to_long("address")
-    located = evaluate_once(hits.select("seen_at", addr.alias("addr")), "addr").filter(F.col("addr").isNotNull())
-    # One row per hour and address goes into the lookup, however hot the address is.
-    hourly = located.groupBy(F.window("seen_at", "1 hour"), "addr").agg(F.count("*").alias("hits"))
-    located = hourly.withColumn("bucket", F.shiftright("addr", LOOKUP_BUCKET_BITS))
-    tagged = located.join(
-        pieces,
-        (located["bucket"] == pieces["bucket"]) & (pieces["lo"] <= located["addr"]) & (pieces["hi"] >= located["addr"]),
-    )
-    counts = tagged.groupBy(F.window(F.window_time("window"), "1 hour"), "list_id").agg(F.sum("hits").alias("hits"))
-    out = counts.select(F.col("window.start").alias("window_start"), "list_id", "hits")
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), once).start()

@@ -13,7 +13,7 @@ from rangecover.operators.ranges import valid_ranges
 from rangecover.plans.change_store import read_range_store
 from rangecover.sources.tables import read_table
 from rangecover.sources.text import write_range_text
-from rangecover.streaming import jobs
+from rangecover.streaming import hits, jobs
 from rangecover.streaming.versions import read_latest
 
 
@@ -50,18 +50,31 @@ def test_change_merge_resumes(spark, data_dir, tmp_path):
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_hit_dedupe_resumes_without_repeats(spark, data_dir, tmp_path):
-    hits = read_table(spark, os.path.join(data_dir, "sf0.001"), "address_hits")
-    rows = hits.orderBy("hit_id")
-    n = rows.count()
-    first, rest = rows.limit(n // 2), rows.subtract(rows.limit(n // 2))
-    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "hits"), str(tmp_path / "ckpt")
-    _deliver(first, landing, 2)
-    jobs.start_hit_dedupe(spark, landing, sink, ckpt).awaitTermination()
-    _deliver(rest, landing, 2)
-    jobs.start_hit_dedupe(spark, landing, sink, ckpt).awaitTermination()
-    out = spark.read.parquet(sink)
-    assert out.count() == out.select("hit_id").distinct().count() == hits.select("hit_id").distinct().count()
+def test_every_hit_is_kept_once_however_late(spark, data_dir, tmp_path):
+    rows = read_table(spark, os.path.join(data_dir, "odd"), "address_hits").collect()
+    schema = read_table(spark, os.path.join(data_dir, "odd"), "address_hits").schema
+    third = len(rows) // 3
+    landing, root, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (rows[:third], rows[third:], rows[:50]):  # the last hits are delivered again, months later
+        _deliver(spark.createDataFrame(part, schema), landing, 2)
+        hits.start_hit_dedupe(spark, landing, root, ckpt).awaitTermination()
+    stored = hits.stored_hits(spark, root)
+    assert sorted(map(repr, stored.select(schema.names).collect())) == sorted({repr(r) for r in rows})
+
+
+def test_hit_batch_run_again_replaces_its_own(spark, tmp_path):
+    start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
+    landing, root, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "ckpt"
+    for day in (0, 30, 1, 1):
+        rows = [(day * 100 + i, start + datetime.timedelta(days=day)) for i in range(5)]
+        spark.createDataFrame(rows, "hit_id long, seen_at timestamp").coalesce(1).write.mode("append").parquet(landing)
+        hits.start_hit_dedupe(spark, landing, root, str(ckpt)).awaitTermination()
+    # A stop after writing and before the commit leaves the last batch to be run again.
+    last = max(int(f.name) for f in (ckpt / "commits").iterdir() if f.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(ckpt / "commits" / name)
+    hits.start_hit_dedupe(spark, landing, root, str(ckpt)).awaitTermination()
+    assert sorted(r.hit_id for r in hits.stored_hits(spark, root).collect()) == [*range(5), *range(100, 105), *range(3000, 3005)]
 
 
 def test_lines_stream_matches_batch(spark, tmp_path):
@@ -84,21 +97,32 @@ def test_lines_stream_matches_batch(spark, tmp_path):
     assert [(b.value, b.error, b.line_no) for b in bad] == [("junk, 10.0.0.1", "bad_start", 2)]
 
 
-def test_hourly_hits_of_one_hot_address(spark, tmp_path):
+def test_published_hours_are_corrected(spark, tmp_path):
     """Made-up hits, nearly all on one address that two lists cover."""
     start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
-    hits = [(i, start + datetime.timedelta(minutes=i % 120), "10.0.0.7") for i in range(600)]
-    hits += [*hits[:50], (600, start, "10.0.0.200"), (601, start, "11.0.0.1"), (602, start, None)]
-    # The last hit, far ahead, closes all windows before it.
-    hits.append((603, start + datetime.timedelta(days=30), None))
-    landing, sink = str(tmp_path / "in"), str(tmp_path / "hourly")
-    spark.createDataFrame(hits, "hit_id long, seen_at timestamp, address string").coalesce(1).write.parquet(landing)
-    first = 10 << 24
-    ranges = [(1, first, first + 9), (1, first + 5, first + 20), (2, first, first + 255)]
-    ranges = spark.createDataFrame(ranges, "list_id long, lo long, hi long")
-    jobs.start_hourly_hits_per_list(spark, landing, ranges, sink, str(tmp_path / "ckpt")).awaitTermination()
-    rows = spark.read.parquet(sink).select(F.hour("window_start").alias("hour"), "list_id", "hits").collect()
-    assert sorted(map(tuple, rows)) == [(0, 1, 300), (0, 2, 301), (1, 1, 300), (1, 2, 300)]
+    first = [(i, start + datetime.timedelta(minutes=i % 120), "10.0.0.7") for i in range(600)]
+    first += [*first[:50], (600, start, "10.0.0.200"), (601, start, "11.0.0.1"), (602, start, None)]
+    much_later = [(603, start + datetime.timedelta(days=30), "10.0.0.7")]
+    late = [(604, start + datetime.timedelta(minutes=61), "10.0.0.7"), first[0]]
+    landing, root = str(tmp_path / "in"), str(tmp_path / "out")
+    low = 10 << 24
+    ranges = spark.createDataFrame([(1, low, low + 9), (1, low + 5, low + 20), (2, low, low + 255)], "list_id long, lo long, hi long")
+
+    def after(rows):
+        spark.createDataFrame(rows, "hit_id long, seen_at timestamp, address string").coalesce(1).write.mode("append").parquet(landing)
+        hits.start_hourly_hits_per_list(spark, landing, ranges, root, str(tmp_path / "ckpt")).awaitTermination()
+        return published() if os.path.exists(f"{root}/hourly") else []
+
+    def published():
+        rows = spark.read.parquet(f"{root}/hourly").select(F.dayofmonth("window_start"), F.hour("window_start"), "list_id", "hits")
+        return sorted(map(tuple, rows.collect()))
+
+    assert after(first) == []
+    assert after(much_later) == [(1, 0, 1, 300), (1, 0, 2, 301), (1, 1, 1, 300), (1, 1, 2, 300)]
+    corrected = [(1, 0, 1, 300), (1, 0, 2, 301), (1, 1, 1, 301), (1, 1, 2, 301)]
+    assert after(late) == corrected
+    hits.publish_hours(spark, root)
+    assert published() == [*corrected, (31, 0, 1, 1), (31, 0, 2, 1)]
 
 
 def test_batch_run_again_adds_no_rows(spark, tmp_path):
