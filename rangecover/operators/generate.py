@@ -26,7 +26,7 @@ from rangecover.functions.address import MAX_ADDRESS, long_to_address
 
 def _draw(seed: int, k: int) -> Column:
     """A uniform BIGINT in [0, 16**15) for draw number ``k`` of this row's pair."""
-    key = F.concat_ws(":", F.lit(str(seed)), (F.col("id") / 2).cast("long").cast("string"), F.lit(str(k)))
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("pair").cast("string"), F.lit(str(k)))
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
 
 
@@ -35,46 +35,38 @@ def _uniform(seed: int, k: int, a: Column, b: Column) -> Column:
     return F.when(b > a, a + F.pmod(_draw(seed, k), b - a)).otherwise(a)
 
 
+def range_pairs(keys: DataFrame, seed: int = 0, max_len: int = 1 << 16, first: int | None = None, end: int | None = None) -> DataFrame:
+    """``pair, second, shape, lo, hi``: an anchor range and its relation for each ``keys.pair``.
+
+    Anchors start in ``[first, end)``; by default everywhere but near the ends of the
+    address space.
+    """
+    c = F.col
+    low, high = (max_len if first is None else first), (MAX_ADDRESS - 2 * max_len if end is None else end)
+    rows = keys.select("pair", _uniform(seed, 0, F.lit(low).cast("long"), F.lit(high).cast("long")).alias("s"), (F.pmod(_draw(seed, 2), F.lit(9)) + 1).cast("int").alias("shape"))
+    rows = rows.withColumn("e", _uniform(seed, 1, c("s"), c("s") + max_len))
+    rows = rows.withColumns({"l": c("s") - max_len, "r": c("e") + max_len})
+    near = F.when(c("shape").isin(1, 2, 3), _uniform(seed, 3, c("l"), c("s"))).when(c("shape").isin(4, 6, 7), _uniform(seed, 3, c("s"), c("e")))
+    rows = rows.withColumn("x", near.when(c("shape") == 9, _uniform(seed, 3, c("e") + 1, c("r"))).otherwise(_uniform(seed, 3, c("e"), c("r"))))
+
+    def upto(a: str, b: str) -> Column:
+        return _uniform(seed, 4, c(a), c(b))
+
+    ends = {
+        1: (upto("l", "x"), c("x")), 2: (c("x"), c("s")), 3: (c("x"), upto("s", "e")),
+        4: (c("s"), c("x")), 5: (c("s"), c("x")), 6: (c("x"), upto("x", "e")),
+        7: (c("x"), upto("e", "r")), 8: (c("e"), c("x")), 9: (c("x"), upto("x", "r")),
+    }
+    lo, hi = (F.coalesce(*[F.when(c("shape") == n, pair[i]) for n, pair in ends.items()]) for i in (0, 1))
+    anchor = F.struct(F.lit(False).alias("second"), F.lit(0).alias("shape"), c("s").alias("lo"), c("e").alias("hi"))
+    return rows.select("pair", F.inline(F.array(anchor, F.struct(F.lit(True).alias("second"), "shape", lo.alias("lo"), hi.alias("hi")))))
+
+
 def generate_ranges(spark: SparkSession, n: int, seed: int = 0, max_len: int = 1 << 16) -> DataFrame:
     """(range_id, shape, lo, hi) for ``n`` generated ranges."""
-    span = F.lit(MAX_ADDRESS - 3 * max_len)
-    s = F.lit(max_len) + F.pmod(_draw(seed, 0), span)
-    e = s + F.pmod(_draw(seed, 1), F.lit(max_len))
-    left = s - F.lit(max_len)
-    right = e + F.lit(max_len)
-    shape = (F.pmod(_draw(seed, 2), F.lit(9)) + 1).cast("int")
-    u3 = _uniform
-    rows = spark.range(n).select(
-        "id",
-        F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(shape).alias("shape"),
-        s.alias("s"),
-        e.alias("e"),
-        left.alias("l"),
-        right.alias("r"),
-    )
-    c = F.col
-    before_end = u3(seed, 3, c("l"), c("s"))
-    during_start = u3(seed, 3, c("s"), c("e"))
-    after_start = u3(seed, 3, c("e") + 1, c("r"))
-    lo = (
-        F.when(c("shape") == 0, c("s"))
-        .when(c("shape") == 1, u3(seed, 4, c("l"), before_end))
-        .when(c("shape").isin(2, 3), u3(seed, 3, c("l"), c("s")))
-        .when(c("shape").isin(4, 5), c("s"))
-        .when(c("shape").isin(6, 7), during_start)
-        .when(c("shape") == 8, c("e"))
-        .otherwise(after_start)
-    )
-    hi = (
-        F.when(c("shape") == 0, c("e"))
-        .when(c("shape") == 1, before_end)
-        .when(c("shape") == 2, c("s"))
-        .when(c("shape").isin(3, 4), u3(seed, 4, c("s"), c("e")))
-        .when(c("shape").isin(5, 7, 8), u3(seed, 4, c("e"), c("r")))
-        .when(c("shape") == 6, u3(seed, 4, during_start, c("e")))
-        .otherwise(u3(seed, 4, after_start, c("r")))
-    )
-    return rows.select(F.col("id").alias("range_id"), "shape", lo.alias("lo"), hi.alias("hi"))
+    pairs = range_pairs(spark.range((n + 1) // 2).withColumnRenamed("id", "pair"), seed, max_len)
+    rows = pairs.select((F.col("pair") * 2 + F.col("second").cast("long")).alias("range_id"), "shape", "lo", "hi")
+    return rows.where(F.col("range_id") < n)
 
 
 def generated_text_ranges(spark: SparkSession, n: int, seed: int = 0, max_len: int = 1 << 16) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rangecover.operators import changes as ch
 from rangecover.operators import coverage as cov
+from rangecover.operators.history import coverage_by_day, range_versions
 from rangecover.operators.ranges import valid_ranges
 from rangecover.plans.change_store import create_range_store, merge_changes, read_range_store
 from rangecover.plans.common import range_changes, stored_ranges
@@ -74,3 +75,13 @@ def conflicting_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_changes(spark: SparkSession, base: str) -> DataFrame:
     return ch.orphan_changes(stored_ranges(spark, base), range_changes(spark, base))
+
+
+def range_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every stored range, with its period of validity."""
+    return range_versions(stored_ranges(spark, base), range_changes(spark, base))
+
+
+def exclusive_history_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """How many addresses were covered, and how many exactly once, at the end of each day of changes."""
+    return coverage_by_day(stored_ranges(spark, base), range_changes(spark, base))

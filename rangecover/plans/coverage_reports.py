@@ -376,3 +376,23 @@ def priority_resolution(spark: SparkSession, base: str) -> DataFrame:
     won = segs.filter(any_member(words)).select("lo", "hi", lowest_rank(words).alias("rank"))
     won = won.join(ranked, "rank").select("lo", "hi", "list_id")
     return cov.contiguous_runs_by_value(won, "list_id").select("lo", "hi", "list_id")
+
+
+def exclusive_share_per_list(spark: SparkSession, base: str) -> DataFrame:
+    """Per list, the addresses it covers and the share of them that no other stored range covers."""
+    ranges = valid_stored_ranges(spark, base, "list_id")
+    width = F.sum(F.col("hi") - F.col("lo") + 1)
+    covered = cov.covered_blocks(ranges.where("list_id is not null"), keys=["list_id"]).groupBy("list_id").agg(width.alias("covered"))
+    alone = cov.exclusive_ranges(ranges, owner_list="list_id").groupBy("list_id").agg(width.alias("exclusive"))
+    both = covered.join(alone, "list_id", "left").withColumn("exclusive", F.coalesce("exclusive", F.lit(0)))
+    return both.select("list_id", "covered", "exclusive", (F.col("exclusive") / F.col("covered")).alias("share"))
+
+
+def firewall_deny_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """The fewest CIDR blocks for all addresses on a deny list and on no allow list."""
+    kinds = range_lists(spark, base).where("kind in ('deny', 'allow')").select("list_id", "kind")
+    ranges = valid_stored_ranges(spark, base, "list_id").join(F.broadcast(kinds), "list_id")
+    weights = {kind: (F.col("kind") == kind).cast("int") for kind in ("deny", "allow")}
+    blocked = cov.coverage_segments(ranges, weights=weights).where("deny > 0 and allow = 0")
+    runs = cov.contiguous_runs_by_value(blocked.select("lo", "hi", F.lit(True).alias("blocked")), "blocked")
+    return _as_cidr(runs.select("lo", "hi")).select("lo", "hi", "cidr")

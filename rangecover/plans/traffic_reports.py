@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from rangecover.functions.address import address_to_long, long_to_address
 from rangecover.operators import coverage as cov
 from rangecover.operators.changes import utc_day
+from rangecover.operators.history import coverage_when_seen, range_versions
 from rangecover.operators.lookup import interval_totals, locate
 from rangecover.operators.masks import any_member, mask_ranks, mask_segments, rank_members, word_count
-from rangecover.operators.ranges import evaluate_once
-from rangecover.plans.common import distinct_hits, hits_per_address, range_lists, valid_stored_ranges
+from rangecover.operators.narrowest import narrowest_range
+from rangecover.operators.ranges import evaluate_once, valid_ranges
+from rangecover.plans.common import distinct_hits, hits_per_address, range_changes, range_lists, stored_ranges, valid_stored_ranges
 from rangecover.sources.tables import read_table
 
 
@@ -165,3 +167,20 @@ def daily_hits_per_kind(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("day", "kind")
         .agg(F.count("*").alias("hits"))
     )
+
+
+def hit_most_specific_range(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct hit with the narrowest stored range holding its address, and that range's list."""
+    hits = distinct_hits(spark, base).select("hit_id", "addr")
+    points = hits.where("addr is not null").select("addr").distinct()
+    found = narrowest_range(points, valid_stored_ranges(spark, base, "range_id", "list_id"), ["list_id"], pos="addr")
+    named = found.join(range_lists(spark, base).select("list_id", "list_name"), "list_id", "left")
+    return hits.join(named, "addr", "left").select("hit_id", "addr", "range_id", "list_id", "list_name")
+
+
+def hit_owner_when_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct hit with the range that alone held its address at the moment it was seen."""
+    hits = distinct_hits(spark, base).select("hit_id", "addr", F.unix_micros("seen_at").alias("at"))
+    versions = valid_ranges(range_versions(stored_ranges(spark, base), range_changes(spark, base)))
+    points = hits.where("addr is not null").select("addr", "at").distinct()
+    return hits.join(coverage_when_seen(points, versions), ["addr", "at"], "left").select("hit_id", "addr", "depth", "range_id", "list_id")

@@ -7,7 +7,7 @@ import pytest
 
 from rangecover.functions.address import long_to_address
 from rangecover.operators.coverage import exclusive_ranges
-from rangecover.operators.generate import generate_ranges, generated_text_ranges
+from rangecover.operators.generate import generate_ranges, generated_text_ranges, range_pairs
 from rangecover.plans.jobs import JobFailed, generate_and_run, read_sink, run_job, store_ranges
 from rangecover.sources.text import write_range_text
 
@@ -97,3 +97,8 @@ def test_table_sink_must_be_new(spark, tmp_path):
     with pytest.raises(JobFailed):
         run_job(spark, src, sink)
     assert read_sink(spark, sink).collect() == before
+
+
+def test_pairs_for_the_rows_of_a_table(spark):
+    pairs = range_pairs(spark.createDataFrame([(1,)], "pair long"), seed=42, max_len=256, first=2000, end=4294960000)
+    assert sorted((r.second, r.lo, r.hi) for r in pairs.collect()) == [(False, 3879212116, 3879212361), (True, 3879211869, 3879212214)]
