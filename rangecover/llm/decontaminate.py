@@ -7,7 +7,8 @@ than the edits allow (q-gram lemma). Shared q-grams are counted in overlapping
 diagonal bands; only regions that reach the bound are aligned.
 
 Texts are compared as the UTF-8 bytes of their lower-cased letters and digits,
-so spacing, punctuation and case make no difference.
+so spacing, punctuation and case make no difference. Items that are too short for
+the lemma are looked for word by word, without edits.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,9 +30,12 @@ Q = 8
 WINDOW = 80
 EDITS = 6
 
-#: Items with fewer letters can't be told from ordinary text and are not looked for.
+#: Items with fewer letters must stand in a text as they are, between ends of words.
 LEAST_LETTERS = 24
 
+#: Items with still fewer are ordinary words or numbers and are not looked for.
+LEAST_EXACT = 8
+
 #: Benchmark text that one scan of the documents looks for; a larger benchmark takes several scans.
 BLOCK_BYTES = 8_000_000
 
@@ -47,6 +52,7 @@ OVERLAP = 2 * WINDOW
 GAP = bytes(EDITS + 1)
 
 BLANKS = bytes(c for c in range(128) if not chr(c).isalnum())
+SPACED = bytes(32 if c in BLANKS else c for c in range(256))
 LOOKUP_BITS = 22
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,6 +62,11 @@ def letters(text: bytes) -> bytes:
     return text.translate(None, BLANKS)
 
 
+def words(text: bytes) -> bytes:
+    """Lower-case words, each between two blanks."""
+    return b" " + b" ".join(text.translate(SPACED).split()) + b" "
+
+
 def grams(data: bytes) -> np.ndarray:
     """The eight bytes from every position on, as one number each."""
     return np.ndarray(max(0, len(data) - Q + 1), "<u8", data, strides=(1,)).copy() if len(data) >= Q else np.empty(0, np.uint64)
@@ -70,6 +81,8 @@ class Passages:
 
     def __init__(self, items: tuple[tuple[int, bytes], ...]):
         self.items = items
+        if not items:
+            return
         sizes = [len(text) - Q + 1 for _, text in items]
         values = np.concatenate([grams(text) for _, text in items])
         order = np.argsort(values, kind="stable")
@@ -84,6 +97,8 @@ class Passages:
 
     def search(self, data: bytes, offset: int = 0) -> Iterator[tuple[int, int, int]]:
         """``position, item, edits`` of stretches of ``data`` that align with a stretch of an item."""
+        if not self.items:
+            return
         values = grams(data)
         place = np.flatnonzero(self.known[_slots(values)])
         index = np.minimum(np.searchsorted(self.values, values[place]), len(self.values) - 1)
@@ -127,72 +142,102 @@ class Passages:
         """The edits between a window of the item and ``data`` near the q-gram they share.
 
         Edits before the region's first q-gram push the window's start back, by
-        up to a q-gram each.
+        up to a q-gram each. All starts are aligned at once.
         """
         text, n, k = self.items[item][1], int(self.length[item]), int(self.allowed[item])
-        for back in range(0, Q * k + 1, Q):
-            start = min(max(a - back, 0), len(text) - n)
-            begin = p - (a - start) - k
-            part = data[max(begin, 0) : begin + n + 2 * k]
-            edits = banded_distance(text[start : start + n], bytes(max(0, -begin)) + part, k)
-            if edits <= k:
-                return edits
-        return None
+        starts = np.unique(np.clip(np.arange(a - Q * k, a + 1), 0, len(text) - n))
+        begins = p - (a - starts) - k
+        first = int(begins.min())
+        part = np.frombuffer((bytes(max(0, -first)) + data[max(first, 0) : int(begins.max()) + n + 2 * k]).ljust(len(starts) + n + 2 * k, b"\0"), np.uint8)
+        windows = np.lib.stride_tricks.sliding_window_view(part, n + 2 * k)[begins - first]
+        patterns = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), n)[starts]
+        edits = int(banded_distances(patterns, windows, k).min())
+        return edits if edits <= k else None
 
 
-def banded_distance(pattern: bytes, text: bytes, k: int) -> int:
-    """Fewest edits that align the whole pattern with a part of ``text`` starting at 0 to 2k.
+def banded_distances(patterns: np.ndarray, texts: np.ndarray, k: int) -> np.ndarray:
+    """Fewest edits that align each whole pattern with a part of its text starting at 0 to 2k.
 
-    Only diagonals 0 to 2k are computed. More than ``k`` edits come out as ``k + 1``.
+    Texts are 2k longer than patterns. Only diagonals 0 to 2k are computed. More
+    than ``k`` edits come out as ``k + 1``.
     """
-    n, width = len(pattern), 2 * k + 1
-    letters = np.frombuffer(text.ljust(n + 2 * k, b"\0"), np.uint8)
-    steps, cost = np.arange(width), np.zeros(width, np.int64)
-    for i, letter in enumerate(pattern):
-        new = cost + (letters[i : i + width] != letter)
-        new[:-1] = np.minimum(new[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(new - steps) + steps
+    width = 2 * k + 1
+    steps, cost = np.arange(width, dtype=np.int16), np.zeros((len(patterns), width), np.int16)
+    for i in range(patterns.shape[1]):
+        new = cost + (texts[:, i : i + width] != patterns[:, i, None])
+        new[:, :-1] = np.minimum(new[:, :-1], cost[:, 1:] + 1)
+        cost = np.minimum.accumulate(new - steps, axis=1) + steps
         if i % 16 == 15 and cost.min() > k:
-            return k + 1
-    return min(int(cost.min()), k + 1)
+            break
+    return np.minimum(cost.min(axis=1), k + 1)
+
+
+class ExactItems:
+    """Short items, looked for as whole runs of words."""
+
+    def __init__(self, items: tuple[tuple[int, bytes], ...]):
+        self.automaton = ahocorasick.Automaton()
+        for i, (_, text) in enumerate(items):
+            same = self.automaton.get(text.decode(), ())
+            self.automaton.add_word(text.decode(), (*same, i))
+        self.automaton.make_automaton()
+        self.empty = not items
+
+    def search(self, text: bytes) -> set[int]:
+        return set() if self.empty else {i for _, found in self.automaton.iter(words(text).decode()) for i in found}
 
 
 @lru_cache(maxsize=2)
-def _passages(items: tuple[tuple[int, bytes], ...]) -> Passages:
-    return Passages(items)
+def _passages(items: tuple[tuple[int, bytes], ...]) -> tuple[Passages, ExactItems, int]:
+    """What to look for, and how many items, the first ones, are looked for word by word."""
+    short = sum(text.startswith(b" ") for _, text in items)
+    return Passages(items[short:]), ExactItems(items[:short]), short
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, bytes], ...]]:
-    """Items that are long enough, in blocks of bounded size; benchmarks are small beside a corpus."""
+    """Items to look for, in blocks of bounded size; benchmarks are small beside a corpus.
+
+    Short items come as words between blanks and stand first in their block.
+    """
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        if len(text := letters(row["text"].lower().encode())) >= LEAST_LETTERS:
+        plain = row["text"].lower().encode()
+        if len(text := letters(plain)) >= LEAST_EXACT:
+            text = text if len(text) >= LEAST_LETTERS else words(plain)
             if block and size + len(text) > BLOCK_BYTES:
-                yield tuple(block)
+                yield _short_first(block)
                 block, size = [], 0
             block.append((row["item_id"], text))
             size += len(text)
     if block:
-        yield tuple(block)
+        yield _short_first(block)
+
+
+def _short_first(block: list[tuple[int, bytes]]) -> tuple[tuple[int, bytes], ...]:
+    return tuple(sorted(block, key=lambda item: not item[1].startswith(b" ")))
 
 
 def _leaks(texts: pa.Array, items: tuple[tuple[int, bytes], ...]) -> Iterator[tuple[int, int, int]]:
     """``row, item, edits`` of the passages found in the texts."""
-    passages = _passages(items)
-    kept = [letters(text) for text in utf8(pc.utf8_lower(texts))]
+    passages, exact, short = _passages(items)
+    lowered = utf8(pc.utf8_lower(texts))
+    if short:
+        yield from ((row, item, 0) for row, text in enumerate(lowered) for item in exact.search(text))
+    kept = [letters(text) for text in lowered]
     for a, b in groups([len(t) for t in kept], CHUNK):
         data = GAP.join(kept[a:b])
         starts = np.cumsum([0] + [len(t) + len(GAP) for t in kept[a : b - 1]])
         for begin in range(0, max(len(data) - OVERLAP, 1), CHUNK):
             for at, item, edits in passages.search(data[begin : begin + CHUNK + OVERLAP], begin):
-                yield a + int(np.searchsorted(starts, at, "right")) - 1, item, edits
+                yield a + int(np.searchsorted(starts, at, "right")) - 1, short + item, edits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits`` for each document and each benchmark item it holds a passage of.
 
     A passage is ``WINDOW`` letters of the item (or the whole of a shorter one)
-    with at most ``EDITS`` edits; ``edits`` is the fewest found. Null and empty
+    with at most ``EDITS`` edits; ``edits`` is the fewest found. Items of fewer than ``LEAST_LETTERS``
+    letters must stand there word by word. Null and empty
     texts match nothing, and an empty benchmark gives no rows. Repeated
     documents give one row for each id.
     """

@@ -89,14 +89,17 @@ def _tiled(keyed: DataFrame) -> DataFrame:
 
 
 def near_lanes(planes: np.ndarray, block: slice, runs: np.ndarray, radius: int) -> np.ndarray:
-    """Bit matrix of the lanes within ``radius`` of each row of ``block`` and of the same run.
+    """Bit matrix of the other lanes within ``radius`` of each row of ``block`` and of the same run.
 
     ``planes`` holds bit b of all fingerprints as packed row b. The counters
     are bit sets too: ``ones``, ``twos`` and ``fours`` add up differences for all
     lanes at once, and ``many`` marks lanes that reached eight. Lanes of other
-    runs are marked from the start.
+    runs, and each row's own, are marked from the start, so that a block ends early
+    once no two different rows can be near.
     """
-    many = np.packbits(runs[block, None] != runs, axis=1, bitorder="little")
+    others = runs[block, None] != runs
+    np.fill_diagonal(others[:, block], True)
+    many = np.packbits(others, axis=1, bitorder="little")
     many[:, -1] |= np.uint8(0xFF << (len(runs) % 8 or 8) & 0xFF)
     bits = np.unpackbits(planes, axis=1, bitorder="little")[:, block] * np.uint8(255)
     ones, twos, fours = np.zeros_like(many), np.zeros_like(many), np.zeros_like(many)
@@ -130,8 +133,8 @@ def linked_groups(prints: np.ndarray, runs: np.ndarray, radius: int) -> tuple[np
     n = len(prints)
     planes = np.packbits(np.unpackbits(prints.view(np.uint8).reshape(n, 8), axis=1, bitorder="little").T, axis=1, bitorder="little")
     near = np.concatenate([near_lanes(planes, slice(a, min(a + BLOCK, n)), runs, radius) for a in range(0, n, BLOCK)])
-    left = np.ones(n, bool)
-    left[np.bitwise_count(near).sum(axis=1) < 2] = False
+    left = near.any(axis=1)
+    near |= np.packbits(np.eye(n, dtype=bool), axis=1, bitorder="little")
     nodes, firsts = [], []
     for i in range(n):
         if not left[i]:

@@ -2,9 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import good_documents
 from rangecover.llm.components import connected_components
-from rangecover.llm.importance import Draw, threshold_of_largest
+from rangecover.llm.importance import Draw, clean_documents, threshold_of_largest
 from rangecover.llm.licenses import scan_licenses
 from rangecover.llm.token_lengths import default_ranks, length_histogram, length_quantile, totals_at, with_token_count
 from rangecover.llm.url_rules import judge_pages
@@ -118,6 +120,11 @@ def test_resampling_keeps_good_held_out_documents(spark):
     held_out = [i for i in range(0, 900, 2)]
     assert sum((i in kept) == (i % 5 > 0) for i in held_out) > 0.97 * len(held_out)
     assert draw.documents().columns == frame.columns and {r.doc_id for r in draw.documents().collect()} == kept
+    own = frame.withColumns({"importance": F.lit(42.5), "priority": F.lit("high")})
+    for rows in (Draw(own, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).documents(), clean_documents(own, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))):
+        assert rows.columns == own.columns and {(r.importance, r.priority) for r in rows.collect()} == {(42.5, "high")}
+    empty = Draw(frame.limit(0), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert empty.documents().count() == empty.decisions().count() == 0
     odd = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string")
     assert Draw(odd, spark.createDataFrame([], "doc_id long, quality int, toxic int")).documents().count() == 3
 
