@@ -19,23 +19,30 @@ from rangecover.sources.workspace import fresh_location
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that are no less like the labelled good ones than those are themselves."""
     return clean_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without three-line passages that stood earlier; ``n_chars``, if there, tells the new length."""
     lines = drop_repeated_lines(docs)
-    return lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        lines = lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return lines.select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group whose fingerprints are at most four bits apart."""
     return one_of_each_group(docs, shingle=4, radius=4).select(docs.columns)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no passage of a benchmark item."""
     return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with their tokens, a tenth of the merges skipped."""
     return merge_dropout.encode(docs, merge_dropout.default_model(), rate=0.1, seed=1)
 
 
