@@ -18,16 +18,10 @@ AS_OF_INSTANT = "2026-11-15T00:00:00+00:00"
 
 
 def apply_range_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The stored range table after merging the change log into it.
-
-    The table is copied into a stored range table, the change log is merged
-    in, and merged again as a rerun would: the second merge changes nothing.
-    """
+    """The stored range table after merging the change log into it."""
     root = fresh_location(spark, "range-store")
     create_range_store(spark, stored_ranges(spark, base).select(*ch.STATE_COLUMNS), root)
-    changes = range_changes(spark, base)
-    merge_changes(spark, root, changes)
-    merge_changes(spark, root, changes)
+    merge_changes(spark, root, range_changes(spark, base))
     return read_range_store(spark, root)
 
 

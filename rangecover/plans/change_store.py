@@ -6,17 +6,24 @@ a new version is read from its last one. Each row carries the version of the
 change that last set it, and deleted rows stay as tombstones, so merging a
 batch again, or merging an older change late, leaves the table as it is.
 
-Layout: ``{root}/parts={how many}/state/v={version}/part={part}``. A version counts once it is
-completely written. Older versions can still be read; delete them when no
+Any number of writers may merge at once. Each writes its version under a name of its own
+and then claims the next number; if another writer was faster, the merge is
+done again on top of that one's version. A reader is bound to the files of one version,
+which no one changes.
+
+Layout: ``{root}/parts={how many}/state/v={version}/part={part}``. Older versions can still be read; delete them when no
 reader needs them and all their parts have newer versions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangecover.sources.workspace import is_written, list_folder
+from rangecover.operators.scan import pin_frame
+from rangecover.sources.workspace import is_written, list_folder, move_if_free
 from rangecover.streaming.state import STATE_COLUMNS, changes_as_state, initial_state, live_rows, newest_rows
 from rangecover.streaming.versions import committed_versions, snapshot_path
 
@@ -37,10 +44,13 @@ def _store(spark: SparkSession, root: str) -> tuple[str, int] | None:
     return None
 
 
-def _write(rows: DataFrame, folder: str, parts: int, version: int) -> None:
+def _write(rows: DataFrame, folder: str, parts: int, version: int) -> bool:
+    """Write ``rows`` as a version, unless another writer has made that version meanwhile."""
     # Rebalancing puts a part's rows together, and splits a part too large for one task.
     placed = rows.withColumn("part", _part(parts)).hint("rebalance", "part")
-    placed.write.mode("overwrite").partitionBy("part").parquet(snapshot_path(folder, "state", version))
+    made = f"{folder}/state/new-{uuid.uuid4().hex}"
+    placed.write.partitionBy("part").parquet(made)
+    return move_if_free(rows.sparkSession, made, snapshot_path(folder, "state", version))
 
 
 def _locations(spark: SparkSession, store: str, version: int | None) -> dict[int, str]:
@@ -71,38 +81,36 @@ def create_range_store(spark: SparkSession, base: DataFrame, root: str, parts: i
     Of rows with the same range_id one is kept. Merges rewrite whole parts, so
     choose more of them for a large table: a few GB each is a good size.
     """
-    if has_range_store(spark, root):
+    if has_range_store(spark, root) or not _write(newest_rows(initial_state(base)), f"{root}/parts={parts}", parts, 0):
         raise FileExistsError(root)
-    _write(newest_rows(initial_state(base)), f"{root}/parts={parts}", parts, 0)
 
 
-def merge_changes(spark: SparkSession, root: str, changes: DataFrame, version: int | None = None) -> int:
-    """Merge a change batch into the stored table; returns the version that holds it.
+def merge_changes(spark: SparkSession, root: str, changes: DataFrame) -> int:
+    """Merge a change batch into the stored table; returns the first version that holds it.
 
-    Without ``version`` it becomes the next one, unless the table holds all the
-    changes already. With it, the merge builds on the versions before and
-    replaces that one, so a batch with a fixed number can be run again.
+    A table that holds all the changes already stays as it is, so a batch may be merged again.
     """
     store, parts = _store(spark, root)
-    current = committed_versions(spark, store, "state")[-1] if version is None else version - 1
-    locations = _locations(spark, store, current)
-    new = changes_as_state(changes)
+    new = pin_frame(changes_as_state(changes))
     # At most one number for each part comes to the driver, here and below.
     named = [r[0] for r in new.select(_part(parts)).distinct().collect()]
-    stored = _read(spark, [locations[p] for p in named if p in locations])
-    both = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
-    newest = F.max_by("new", F.struct("ver_at", "ver_id", ~F.col("new")))
-    winners = both.groupBy("range_id").agg(newest.alias("new")).filter("new")
-    touched = [r[0] for r in winners.select(_part(parts)).distinct().collect()]
-    if not touched:
-        return current
-    rows = _read(spark, [locations[p] for p in touched if p in locations])
-    changed = new.filter(_part(parts).isin(touched)).select(*STATE_COLUMNS)
-    _write(newest_rows(rows.unionByName(changed)), store, parts, current + 1)
-    return current + 1
+    while True:
+        current = committed_versions(spark, store, "state")[-1]
+        locations = _locations(spark, store, current)
+        stored = _read(spark, [locations[p] for p in named if p in locations])
+        both = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+        newest = F.max_by("new", F.struct("ver_at", "ver_id", ~F.col("new")))
+        winners = both.groupBy("range_id").agg(newest.alias("new")).filter("new")
+        touched = [r[0] for r in winners.select(_part(parts)).distinct().collect()]
+        if not touched:
+            return current
+        rows = _read(spark, [locations[p] for p in touched if p in locations])
+        changed = new.filter(_part(parts).isin(touched)).select(*STATE_COLUMNS)
+        if _write(newest_rows(rows.unionByName(changed)), store, parts, current + 1):
+            return current + 1
 
 
 def read_range_store(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """The rows present in the stored table (latest version unless one is given)."""
+    """The rows present in the stored table, as of one version: the latest now, unless one is given."""
     store, _ = _store(spark, root)
     return live_rows(_read(spark, list(_locations(spark, store, version).values())))

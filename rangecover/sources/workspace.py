@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +49,21 @@ def list_folder(spark: SparkSession, location: str) -> list[str]:
 def is_written(spark: SparkSession, location: str) -> bool:
     """Whether a table was ever completely written there; a stopped first write doesn't count."""
     return path_exists(spark, f"{location}/_SUCCESS")
+
+
+def move_if_free(spark: SparkSession, made: str, location: str) -> bool:
+    """Give a folder its final name; False, and nothing moved, if that name is taken.
+
+    Of several writers only one can win, on file systems that rename a folder in one step.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs = jvm.org.apache.hadoop.fs
+    source, target = fs.Path(made), fs.Path(location)
+    context = fs.FileContext.getFileContext(source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri())
+    try:
+        context.rename(source, target, gateway.new_array(getattr(fs, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    return True

@@ -118,8 +118,7 @@ def start_change_merge(
         create_range_store(spark, base, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1  # version 0 is the table as it was
-        merge_changes(spark, root, df, version)
+        version = merge_changes(spark, root, df)
         if publish_exclusive:
             rows = read_range_store(spark, root, version)
             result = exclusive_ranges(valid_ranges(rows).select("lo", "hi"))

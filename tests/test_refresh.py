@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rangecover.operators.changes import apply_changes, utc_day
 from rangecover.operators.coverage import exclusive_ranges
 from rangecover.operators.ranges import valid_ranges
+from rangecover.plans import change_store
 from rangecover.plans.change_store import create_range_store, merge_changes, read_range_store
 from rangecover.plans.ingest import ingest_lines
 from rangecover.plans.refresh import read_result, refresh_exclusive
@@ -85,3 +86,26 @@ def test_merge_rewrites_only_changed_parts(spark, tmp_path):
     rows = {r.range_id: r.start_ip for r in read_range_store(spark, root).collect()}
     assert len(rows) == 1000 and rows[7] == "10.0.0.2" and rows[8] == "10.0.0.1"
     assert {r.start_ip for r in read_range_store(spark, root, 0).collect()} == {"10.0.0.1"}
+
+
+def test_merges_at_the_same_time_both_survive(spark, tmp_path, monkeypatch):
+    base = spark.range(100).selectExpr("id range_id", "1L list_id", "'10.0.0.1' start_ip", "'10.0.0.9' end_ip")
+    root = str(tmp_path / "store")
+    create_range_store(spark, base, root)
+    columns = "change_id long, range_id long, op string, list_id long, start_ip string, end_ip string, changed_at timestamp"
+    first, second = ([(n, n, "update", 2, f"10.0.0.{n}", "10.0.0.9", datetime.datetime(2026, 10, n))] for n in (7, 8))
+    write, seen = change_store._write, []
+
+    def interrupted(*args):
+        # Another writer merges, and a reader starts, between this writer's reading and its commit.
+        monkeypatch.setattr(change_store, "_write", write)
+        merge_changes(spark, root, spark.createDataFrame(second, columns))
+        seen.append(read_range_store(spark, root))
+        return write(*args)
+
+    monkeypatch.setattr(change_store, "_write", interrupted)
+    assert merge_changes(spark, root, spark.createDataFrame(first, columns)) == 2
+    rows = {r.range_id: r.start_ip for r in read_range_store(spark, root).collect()}
+    assert (rows[7], rows[8], len(rows)) == ("10.0.0.7", "10.0.0.8", 100)
+    before = {r.range_id: r.start_ip for r in seen[0].collect()}
+    assert (before[7], before[8]) == ("10.0.0.1", "10.0.0.8")
