@@ -66,12 +66,13 @@ def neighbourhood(word: Column, symbols: str) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """``a, n_a, b, n_b``: all pairs of different words that one edit tells apart, each once."""
     symbols = alphabet(words.count())
-    short = words.where(F.length("word") <= LONG).select("word", "n", reduced(F.col("word"), symbols).alias("key"))
-    asked = short.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(neighbourhood(F.col("key"), symbols)).alias("key"), F.col("key").alias("own"))
-    met = asked.join(short.select(F.col("word").alias("b"), F.col("n").alias("n_b"), "key"), "key")
-    met = met.where((F.col("key") != F.col("own")) | (F.col("a") < F.col("b")))
-    pairs = met.select("a", "n_a", "b", "n_b").unionByName(_long_pairs(words))
-    return pairs.where(F.levenshtein("a", "b", 1) == 1)
+    short = words.where(F.length("word") <= LONG)
+    # Neighbourhoods are by far the most rows, so they carry only a word and the hash of its neighbour.
+    asked = short.select(F.col("word").alias("a"), F.explode(neighbourhood(reduced(F.col("word"), symbols), symbols)).alias("key")).select("a", F.xxhash64("key").alias("key"))
+    met = asked.join(short.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.xxhash64(reduced(F.col("word"), symbols)).alias("key")), "key")
+    met = met.where((F.levenshtein("a", "b", 1) == 1) & ((F.col("a") < F.col("b")) | (reduced(F.col("a"), symbols) != reduced(F.col("b"), symbols))))
+    pairs = met.select("a", "b", "n_b").unionByName(_long_pairs(words))
+    return pairs.join(words.select(F.col("word").alias("a"), F.col("n").alias("n_a")), "a")
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
@@ -82,8 +83,9 @@ def _long_pairs(words: DataFrame) -> DataFrame:
     halves = F.array_distinct(F.array(*[F.xxhash64(side, h, part) for h in (half, short_half) for side, part in ((F.lit(0), F.substring(word, F.lit(1), h)), (F.lit(1), F.substring(word, -h, h)))]))
     keyed = words.where(F.length("word") >= LONG).select("word", "n", F.explode(halves).alias("key"))
     other = keyed.select(F.col("word").alias("b"), F.col("n").alias("n_b"), "key")
-    met = keyed.select(F.col("word").alias("a"), F.col("n").alias("n_a"), "key").join(other, "key")
-    return met.where((F.col("a") < F.col("b")) & (F.greatest(F.length("a"), F.length("b")) > LONG)).drop("key").distinct()
+    met = keyed.select(F.col("word").alias("a"), "key").join(other, "key")
+    met = met.where((F.col("a") < F.col("b")) & (F.greatest(F.length("a"), F.length("b")) > LONG))
+    return met.where(F.levenshtein("a", "b", 1) == 1).select("a", "b", "n_b").distinct()
 
 
 def spelling_groups(words: DataFrame) -> DataFrame:
