@@ -8,8 +8,9 @@ Curves", 2001), so each query is compared with its window in every order.
 
 In data without clusters no order keeps neighbours together, and the windows
 alone would miss most of them. A check follows: the first curve is cut into
-blocks, and a query is compared with each block that, by its centre and
-radius, could still hold something nearer than the query's last neighbour.
+blocks, and a small table keeps each block's centre and radius. From it every
+query learns which blocks could still hold something nearer than its last
+neighbour, and is sent to those alone.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,10 @@ BITS = 8
 #: A query's window: its own block of the curve and the one on either side.
 WINDOW = 512
 
-#: Vectors, and queries, that are compared in one go.
-BLOCK = 8192
+#: Vectors, queries and centres of blocks that are compared in one go.
+BLOCK = 4096
 QUERIES = 2048
+PAGE = 4096
 
 CANDIDATES = "query_id long, vec_id long, score double"
 
@@ -133,42 +136,73 @@ def _along_curves(vectors: DataFrame, k: int) -> DataFrame:
     return placed.repartitionByRange("order", "place", "vec_id").sortWithinPartitions("order", "place", "vec_id").mapInArrow(window, CANDIDATES)
 
 
-def _checked(vectors: DataFrame, known: DataFrame, k: int) -> DataFrame:
-    """Whatever in any block of the first curve is nearer than the ``last`` score in ``known``."""
+def _in_blocks(vectors: DataFrame) -> DataFrame:
+    """``vectors`` in blocks of neighbours on the first curve; one row of each block has its ``centre`` and ``radius``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = curve_places(_matrix(batch.column(1)), 0) if batch.num_rows else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(at)], [*batch.schema.names, "place"])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            size = -(-batch.num_rows // max(1, -(-batch.num_rows // BLOCK)))
+            for start in range(0, batch.num_rows, size or 1):
+                part = batch.slice(start, size)
+                rows = _matrix(part.column(1))
+                centre = rows.mean(axis=0)
+                radius = float(np.linalg.norm(rows - centre, axis=1).max())
+                rest = [None] * (len(rows) - 1)
+                bounds = [pa.array([centre.tolist(), *rest], pa.list_(pa.float64())), pa.array([radius, *rest], pa.float64())]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(np.full(len(rows), block)), *bounds], ["vec_id", "embedding", "block", "centre", "radius"])
+                block += 1
+
+    rows = vectors.select("vec_id", "embedding")
+    placed = rows.mapInArrow(place, "vec_id long, embedding array<double>, place long")
+    ordered = placed.repartitionByRange("place", "vec_id").sortWithinPartitions("place", "vec_id").select("vec_id", "embedding")
+    return ordered.mapInArrow(cut, "vec_id long, embedding array<double>, block long, centre array<double>, radius double")
+
+
+def _open_blocks(questions: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``block, vec_id, embedding``: each query with the blocks that may hold more than its ``last`` score.
+
+    No vector of a block has a larger inner product with a query than the
+    block's centre has, plus the block's radius times the query's length.
+    """
+
+    def compare(asked: pa.Table, page: pa.Table) -> pa.Table:
+        if not asked.num_rows or not page.num_rows:
+            return asked.slice(0, 0).select(["vec_id", "embedding"]).add_column(0, "block", pa.array([], pa.int64()))
+        queries, radius = _matrix(asked["embedding"]), page["radius"].to_numpy()
+        reach = queries @ _matrix(page["centre"]).T + np.linalg.norm(queries, axis=1)[:, None] * radius
+        query, block = np.nonzero(reach + 1e-9 * (1 + np.abs(reach)) >= asked["last"].to_numpy()[:, None])
+        return asked.select(["vec_id", "embedding"]).take(pa.array(query)).add_column(0, "block", page["block"].take(pa.array(block)))
+
+    pages, groups = (max(1, -(-frame.count() // size)) for frame, size in ((bounds, PAGE), (questions, QUERIES)))
+    own = {"page": (F.col("block"), pages), "group": (F.col("vec_id"), groups)}
+    own = {name: F.pmod(F.xxhash64(key), F.lit(n)) for name, (key, n) in own.items()}
+    asked = questions.select("vec_id", "embedding", "last", own["group"].alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pages - 1).cast("long"))).alias("page"))
+    bounds = bounds.select("block", "centre", "radius", own["page"].alias("page"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"))
+    return asked.groupBy("page", "group").cogroup(bounds.groupBy("page", "group")).applyInArrow(compare, "block long, vec_id long, embedding array<double>")
+
+
+def _checked(vectors: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """Whatever in any block of the first curve is nearer than the ``last`` score in ``known``."""
+
     def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
         if not asked.num_rows or not block.num_rows:
             return pa.Table.from_batches([_batch([])])
-        queries, rows = _matrix(asked["embedding"]), _matrix(block["embedding"])
-        centre = rows.mean(axis=0)
-        reach = queries @ centre + np.linalg.norm(queries, axis=1) * np.linalg.norm(rows - centre, axis=1).max()
-        last = asked["last"].to_numpy()
-        open_ = reach * (1 + 1e-9) + 1e-9 >= last
-        return pa.Table.from_batches([_batch(list(nearest(asked["vec_id"].to_numpy()[open_], queries[open_], block["vec_id"].to_numpy(), rows, k)))])
-
-    n, asked = vectors.agg(F.count("*"), F.count_if("asked")).first()
-    blocks, groups = -(-n // BLOCK), max(1, -(-asked // QUERIES))
-    placed = vectors.mapInArrow(place, vectors.withColumn("place", F.lit(0).cast("long")).schema)
-    cuts = placed.agg(F.percentile_approx("place", [i / blocks for i in range(1, blocks)] or [0.5], 10_000)).first()[0] or []
-    stretch = F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda c: c < F.col("place"))) if cuts else F.lit(0)
-    placed = placed.withColumn("stretch", stretch)
-    sizes = placed.groupBy("stretch").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))  # equal vectors may crowd one stretch
-    pieces = sizes.select("stretch", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = placed.join(F.broadcast(sizes), "stretch").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
-    rows = rows.select("vec_id", "embedding", "stretch", "part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-
-    where = pieces.agg(F.collect_list(F.struct("stretch", "part")).alias("pieces"))  # one entry for each block
+        found = nearest(asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), block["vec_id"].to_numpy(), _matrix(block["embedding"]), k)
+        return pa.Table.from_batches([_batch(list(found))])
+
+    blocks = _in_blocks(vectors).checkpoint()
     questions = vectors.where("asked").join(known, "vec_id", "left").withColumn("last", F.coalesce("last", F.lit(float("-inf"))))
-    questions = questions.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
-    found = where.first()["pieces"]
-    questions = questions.select("vec_id", "embedding", "last", "group", F.inline(F.array(*[F.struct(F.lit(p["stretch"]).alias("stretch"), F.lit(p["part"]).alias("part")) for p in found])))
-    keys = ["stretch", "part", "group"]
-    return questions.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(compare, CANDIDATES)
+    asked = _open_blocks(questions, blocks.where(F.col("centre").isNotNull())).checkpoint()
+    groups = asked.groupBy("block").agg(F.ceil(F.count("*") / QUERIES).alias("groups"))  # a block may be open to very many queries
+    asked = asked.join(groups, "block").withColumn("group", F.pmod(F.xxhash64("vec_id"), "groups"))
+    rows = blocks.join(groups, "block").select("vec_id", "embedding", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
+    return asked.groupBy("block", "group").cogroup(rows.groupBy("block", "group")).applyInArrow(compare, CANDIDATES)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
