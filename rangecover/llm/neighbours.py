@@ -35,7 +35,7 @@ WINDOW = 512
 #: Vectors, queries and centres of blocks that are compared in one go.
 BLOCK = 4096
 QUERIES = 2048
-PAGE = 4096
+PAGE = 1024
 
 CANDIDATES = "query_id long, vec_id long, score double"
 
@@ -83,8 +83,8 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query its ``k`` best others of ``vectors``, ties to smaller ids.
+def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, least: np.ndarray | float = -np.inf) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each query its ``k`` best others of ``vectors`` that score ``least`` or more, ties to smaller ids.
 
     The matrix product only preselects: its last digits depend on the block's
     shape, so the scores given are summed again in one fixed way.
@@ -92,7 +92,9 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
     rough = queries @ vectors.T
     slack = 1e-12 * (np.abs(queries).max(axis=1, initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] + 1)
     last = np.partition(rough, -k - 1, axis=1)[:, -k - 1] if len(ids) > k + 1 else np.full(len(queries), -np.inf)
-    for i, query in enumerate(query_ids):
+    last = np.maximum(last, least)
+    for i in np.flatnonzero(rough.max(axis=1, initial=-np.inf) >= last - slack):
+        query = query_ids[i]
         at = np.flatnonzero((rough[i] >= last[i] - slack[i]) & (ids != query))
         score = (vectors[at] * queries[i]).sum(axis=1)
         best = np.lexsort((ids[at], -score))[:k]
@@ -165,7 +167,7 @@ def _in_blocks(vectors: DataFrame) -> DataFrame:
 
 
 def _open_blocks(questions: DataFrame, bounds: DataFrame) -> DataFrame:
-    """``block, vec_id, embedding``: each query with the blocks that may hold more than its ``last`` score.
+    """``block, vec_id``: each query with the blocks that may hold more than its ``last`` score.
 
     No vector of a block has a larger inner product with a query than the
     block's centre has, plus the block's radius times the query's length.
@@ -173,18 +175,18 @@ def _open_blocks(questions: DataFrame, bounds: DataFrame) -> DataFrame:
 
     def compare(asked: pa.Table, page: pa.Table) -> pa.Table:
         if not asked.num_rows or not page.num_rows:
-            return asked.slice(0, 0).select(["vec_id", "embedding"]).add_column(0, "block", pa.array([], pa.int64()))
+            return pa.table({"block": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64())})
         queries, radius = _matrix(asked["embedding"]), page["radius"].to_numpy()
         reach = queries @ _matrix(page["centre"]).T + np.linalg.norm(queries, axis=1)[:, None] * radius
         query, block = np.nonzero(reach + 1e-9 * (1 + np.abs(reach)) >= asked["last"].to_numpy()[:, None])
-        return asked.select(["vec_id", "embedding"]).take(pa.array(query)).add_column(0, "block", page["block"].take(pa.array(block)))
+        return pa.table({"block": page["block"].to_numpy()[block], "vec_id": asked["vec_id"].to_numpy()[query]})
 
     pages, groups = (max(1, -(-frame.count() // size)) for frame, size in ((bounds, PAGE), (questions, QUERIES)))
     own = {"page": (F.col("block"), pages), "group": (F.col("vec_id"), groups)}
     own = {name: F.pmod(F.xxhash64(key), F.lit(n)) for name, (key, n) in own.items()}
     asked = questions.select("vec_id", "embedding", "last", own["group"].alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pages - 1).cast("long"))).alias("page"))
     bounds = bounds.select("block", "centre", "radius", own["page"].alias("page"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"))
-    return asked.groupBy("page", "group").cogroup(bounds.groupBy("page", "group")).applyInArrow(compare, "block long, vec_id long, embedding array<double>")
+    return asked.groupBy("page", "group").cogroup(bounds.groupBy("page", "group")).applyInArrow(compare, "block long, vec_id long")
 
 
 def _checked(vectors: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -193,14 +195,14 @@ def _checked(vectors: DataFrame, known: DataFrame, k: int) -> DataFrame:
     def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
         if not asked.num_rows or not block.num_rows:
             return pa.Table.from_batches([_batch([])])
-        found = nearest(asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), block["vec_id"].to_numpy(), _matrix(block["embedding"]), k)
+        found = nearest(asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), block["vec_id"].to_numpy(), _matrix(block["embedding"]), k, asked["last"].to_numpy())
         return pa.Table.from_batches([_batch(list(found))])
 
     blocks = _in_blocks(vectors).checkpoint()
     questions = vectors.where("asked").join(known, "vec_id", "left").withColumn("last", F.coalesce("last", F.lit(float("-inf"))))
     asked = _open_blocks(questions, blocks.where(F.col("centre").isNotNull())).checkpoint()
     groups = asked.groupBy("block").agg(F.ceil(F.count("*") / QUERIES).alias("groups"))  # a block may be open to very many queries
-    asked = asked.join(groups, "block").withColumn("group", F.pmod(F.xxhash64("vec_id"), "groups"))
+    asked = asked.join(groups, "block").join(questions.select("vec_id", "embedding", "last"), "vec_id").withColumn("group", F.pmod(F.xxhash64("vec_id"), "groups"))
     rows = blocks.join(groups, "block").select("vec_id", "embedding", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
     return asked.groupBy("block", "group").cogroup(rows.groupBy("block", "group")).applyInArrow(compare, CANDIDATES)
 
