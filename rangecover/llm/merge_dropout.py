@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge dropout, and its lossless decoding.
 
 Byte-pair pieces are built by merging neighbours, best pair first. Here each
-candidate merge may be skipped, decided by a hash of the seed, the document,
-the word, the place and the piece, so a model sees words split in different
-ways while every run gives the same tokens (Provilkov et al., "BPE-Dropout",
+candidate merge may be skipped, decided by a hash of the seed, the word, the
+letters' place in it, the piece and a number that is drawn for each place in each
+document. So a model sees words split in different ways, also within a
+document, while every run gives the same tokens (Provilkov et al., "BPE-Dropout",
 2020). With a rate of 0 the tokens are those of the SentencePiece library.
 """
 
@@ -36,6 +37,9 @@ WORD = re.compile(r" *[^ \n]+|\n| +")
 LONGEST = 64
 CHUNK = 1_000_000
 
+#: A word is split in so many ways; its document and place in the text draw one of them.
+DRAWS = 32
+
 
 class Pieces:
     """The vocabulary of a SentencePiece byte-pair model, and which pieces merge into which."""
@@ -132,20 +136,23 @@ class Pieces:
                         heapq.heappush(queue, (rank, a, symbols[a], symbols[b]))
         return np.array([s for s in symbols if s is not None], np.int32)
 
-    def encode(self, texts: list[str], keys: list[int], rate: float) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts in a row, and where each text's end."""
-        words, word_keys, uses, ends = [], [], [], []
-        for text, key in zip(texts, keys, strict=True):
-            own: dict[str, int] = {}
-            base = len(words)
+    def encode(self, texts: list[str], keys: list[int], rate: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts in a row, and where each text's end; ``keys`` are hashes of the documents."""
+        own: dict[str, int] = {}
+        found, ends = [], []
+        for text in texts:
             if text:
-                uses.extend([own.setdefault(w, base + len(own)) for w in WORD.findall(" " + text)])
-            words.extend(own)
-            word_keys.extend([xxhash.xxh64_intdigest(w, key) for w in own])
-            ends.append(len(uses))
-        tokens, stops = self._encode_words(words, np.array(word_keys, np.uint64), rate)
+                found.extend([own.setdefault(w, len(own)) for w in WORD.findall(" " + text)])
+            ends.append(len(found))
+        words, found = list(own), np.array(found, np.int64)
+        count = np.diff(ends, prepend=0)
+        place = np.arange(len(found)) - np.repeat(np.array(ends, np.int64) - count, count)
+        draw = _mixed(np.repeat(np.array(keys, np.uint64), count), place) % np.uint64(DRAWS if rate else 1)
+        chosen, uses = np.unique(found * DRAWS + draw.astype(np.int64), return_inverse=True)
+        which, draw = np.divmod(chosen, DRAWS)
+        word_keys = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+        tokens, stops = self._encode_words([words[i] for i in which.tolist()], _mixed(word_keys[which], draw), rate)
         sizes = np.diff(stops, prepend=0)
-        uses = np.array(uses, np.int64)
         count = sizes[uses]
         total = np.concatenate([[0], np.cumsum(count)])
         at = np.repeat((stops - sizes)[uses] - total[:-1], count) + np.arange(total[-1])
@@ -198,6 +205,13 @@ class Pieces:
         return b"".join([self.raw[t] for t in tokens])[1:].decode()
 
 
+def _mixed(key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A hash of a 64-bit key and a small number."""
+    mixed = (key ^ (key >> np.uint64(32))) + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
 def _skipped(key: np.ndarray, place: np.ndarray, merged: np.ndarray, rate: float) -> np.ndarray:
     if not rate:
         return np.zeros(1, bool)
@@ -233,7 +247,7 @@ def encode(docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 0, t
             key, own = batch.column(len(columns)).to_pylist(), batch.select(range(len(columns)))
             texts = batch.column(place).to_pylist()
             for a, b in groups([len(t or "") for t in texts], CHUNK):
-                tokens, ends = pieces.encode([t or "" for t in texts[a:b]], [k & 0xFFFFFFFFFFFFFFFF for k in key[a:b]], rate)
+                tokens, ends = pieces.encode([t or "" for t in texts[a:b]], [k & 0xFFFFFFFFFFFFFFFF for k in key[a:b]], rate, seed & 0xFFFFFFFFFFFFFFFF)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens, pa.int32()), mask=pa.array([t is None for t in texts[a:b]]))
                 yield pa.RecordBatch.from_arrays([*own.slice(a, b - a).columns, lists], [*columns, "tokens"])
 

@@ -22,6 +22,25 @@ def test_rate_zero_equals_library():
     assert side_by_side[side_by_side != M.PAD].tolist() == pieces.split_long(word, key[0], 0.3).tolist()
 
 
+def test_repeated_words_are_split_in_different_ways():
+    with open(M.default_model(), "rb") as file:
+        pieces = M.Pieces(file.read())
+    text = "extraordinarily " * 1000
+    for rate, ways in ((0, 1), (0.2, 8)):
+        tokens, ends = pieces.encode([text, "", text], [5, 6, 5], rate, 1)
+        one, empty, again = np.split(tokens, ends[:-1])
+        assert pieces.decode(one.tolist()) == text and not len(empty) and one.tolist() == again.tolist()
+        starts = [i for i, t in enumerate(one.tolist()) if pieces.raw[t].startswith(b" ")] + [len(one)]
+        found = {tuple(one[a:b].tolist()) for a, b in zip(starts[:-2], starts[1:-1], strict=True)}
+        assert len(found) >= ways and (rate or len(found) == 1)
+
+
+def test_very_long_text(spark):
+    text = "some words of a long text\n" * 50_000 + "x" * 5000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert M.decode(M.encode(docs, M.default_model()), M.default_model()).first().decoded == text
+
+
 def test_round_trip_and_seeds(spark):
     rows = [*enumerate(TEXTS), (None, None), (3, TEXTS[3]), (50, "the same sentence of words " * 20)]
     docs = spark.createDataFrame([(i, t, "old") for i, t in rows], "doc_id long, text string, tokens string")
