@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rangecover.functions.address import address_to_long, long_to_address
 from rangecover.operators import coverage as cov
 from rangecover.operators.changes import utc_day
+from rangecover.operators.concentration import concentration_blocks
 from rangecover.operators.history import coverage_when_seen, range_versions
 from rangecover.operators.lookup import interval_totals, locate
 from rangecover.operators.masks import any_member, mask_ranks, mask_segments, rank_members, word_count
@@ -127,6 +128,11 @@ def top_hit_addresses(spark: SparkSession, base: str, k: int = 100) -> DataFrame
     )
 
 
+def traffic_concentration_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """CIDR blocks with at least 1% of all distinct hits beyond those in smaller such blocks."""
+    return concentration_blocks(hits_per_address(distinct_hits(spark, base)), percent=1)
+
+
 def hits_per_list(spark: SparkSession, base: str) -> DataFrame:
     """Distinct hits and bytes per list whose valid ranges cover the hit's address.
 
