@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -67,16 +68,31 @@ class Pieces:
                 self.letter[ord(piece)] = i
         self.letter[ord(" ")], self.letter[ord(SPACE)] = self.letter[ord(SPACE)], -2 - ord(SPACE)
         pairs = {normal[p[:k]] * self.size + normal[p[k:]]: i for p, i in normal.items() for k in range(1, len(p)) if p[:k] in normal and p[k:] in normal}
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
+        self.pairs = np.full(1 << (8 * len(pairs)).bit_length(), -1)  # a hash table; a pair whose slot is taken goes to the next free one
+        self.merged = np.full(len(self.pairs), -1, np.int32)
+        for pair, slot in zip(pairs, self._slots(np.array(list(pairs), np.int64)).tolist(), strict=True):
+            while self.pairs[slot] >= 0:
+                slot = (slot + 1) % len(self.pairs)
+            self.pairs[slot], self.merged[slot] = pair, pairs[pair]
         scores = np.array([processor.get_score(i) for i in ids])
         self.rank = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that two neighbours make, or -1."""
-        pair = left.astype(np.int64) * self.size + right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.merged[at], -1)
+        pair = np.where((left >= 0) & (right >= 0), left.astype(np.int64) * self.size + right, -1)
+        slot = self._slots(pair)
+        held = self.pairs[slot]
+        merged = np.where(held == pair, self.merged[slot], -1)
+        late = np.nonzero((held != pair) & (held >= 0) & (pair >= 0))
+        while len(late[0]):
+            slot[late] = (slot[late] + 1) % len(self.pairs)
+            held = self.pairs[slot[late]]
+            merged[late] = np.where(held == pair[late], self.merged[slot[late]], -1)
+            late = tuple(x[(held != pair[late]) & (held >= 0)] for x in late)
+        return merged
+
+    def _slots(self, pair: np.ndarray) -> np.ndarray:
+        return (pair * 0x9E3779B97F4A7C1 >> 32) & (len(self.pairs) - 1)
 
     def order(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, key: np.ndarray, rate: float) -> np.ndarray:
         """How early two neighbours merge; never, if they make no piece or the merge is skipped."""
@@ -138,11 +154,12 @@ class Pieces:
 
     def encode(self, texts: list[str], keys: list[int], rate: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, and where each text's end; ``keys`` are hashes of the documents."""
-        own: dict[str, int] = {}
+        own: defaultdict[str, int] = defaultdict()
+        own.default_factory = own.__len__  # words are numbered as they come
         found, ends = [], []
         for text in texts:
             if text:
-                found.extend([own.setdefault(w, len(own)) for w in WORD.findall(" " + text)])
+                found.extend(map(own.__getitem__, WORD.findall(" " + text)))
             ends.append(len(found))
         words, found = list(own), np.array(found, np.int64)
         count = np.diff(ends, prepend=0)
@@ -159,7 +176,7 @@ class Pieces:
         return tokens[at], total[ends]
 
     def _encode_words(self, words: list[str], keys: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.array([len(w) for w in words], np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         letters = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         starts, parts, owners = np.cumsum(lengths) - lengths, [], []
         least = 0
