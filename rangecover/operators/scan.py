@@ -54,6 +54,7 @@ def ordered_scan(
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     sums: Sequence[str] = (),
     xors: Sequence[str] = (),
+    maxes: Sequence[str] = (),
     leads: Sequence[str] = (),
     lags: Sequence[str] = (),
     lasts: Sequence[str] = (),
@@ -65,6 +66,7 @@ def ordered_scan(
     For each column ``c``:
       * ``sums``  -> ``run_c``: sum of ``c`` over rows with position <= this row's
       * ``xors``  -> ``run_c``: XOR of ``c`` over the same rows
+      * ``maxes`` -> ``run_c``: greatest non-null ``c`` over the same rows
       * ``leads`` -> ``next_c``: ``c`` of the next row, null after the last
       * ``lags``  -> ``prev_c``: ``c`` of the previous row, null before the first
       * ``lasts`` -> ``last_c``: latest non-null ``c`` at or before this row
@@ -89,6 +91,8 @@ def ordered_scan(
         aggs.append(F.sum(c).alias(_summary_name("sum", c)))
     for c in xors:
         aggs.append(F.bit_xor(c).alias(_summary_name("xor", c)))
+    for c in maxes:
+        aggs.append(F.max(c).alias(_summary_name("max", c)))
     for c in leads:
         aggs.append(F.min_by(c, order).alias(_summary_name("first", c)))
     for c in lags:
@@ -117,6 +121,8 @@ def ordered_scan(
                 _summary_name("carryx", c)
             )
         )
+    for c in maxes:
+        carried.append(F.max(_summary_name("max", c)).over(before).alias(_summary_name("carrym", c)))
     for c in leads:
         carried.append(F.lead(_summary_name("first", c)).over(sw).alias(_summary_name("nextb", c)))
     for c in lags:
@@ -147,6 +153,8 @@ def ordered_scan(
         out = out.withColumn(
             f"run_{c}", F.col(_summary_name("carryx", c)).bitwiseXOR(F.bit_xor(c).over(upto))
         )
+    for c in maxes:
+        out = out.withColumn(f"run_{c}", F.greatest(_summary_name("carrym", c), F.max(c).over(upto)))
     for c in leads:
         out = out.withColumn(
             f"next_{c}",

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangecover.functions.address import long_to_address
-from rangecover.operators.coverage import exclusive_ranges
+from rangecover.operators.coverage import contiguous_runs_by_value, coverage_segments, exclusive_ranges
 from rangecover.operators.generate import generated_text_ranges
 from rangecover.operators.ranges import keep_ordered, with_range_error
 from rangecover.sources.jdbc import read_range_jdbc, write_range_jdbc
@@ -99,6 +99,29 @@ def _flagged(spark: SparkSession, sources: list[dict], identified: bool) -> Data
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def _set_aside(spark: SparkSession, sources: list[dict], quarantine: str) -> None:
+    """Write all invalid rows with what names them in their store and their first error."""
+    bad = _flagged(spark, sources, identified=True).filter("error is not null")
+    ident = [c for c in ("range_id", "file_path", "line_no", "value") if c in bad.columns]
+    bad.select("source", *ident, "start", "end", "error").write.mode("overwrite").parquet(quarantine)
+
+
+def reconcile_stores(spark: SparkSession, one: dict, other: dict, quarantine: str) -> DataFrame:
+    """``start, end, only_in``: the stretches of addresses that only one of two stores covers.
+
+    ``only_in`` is the ``name`` of that source; both need one. Invalid rows cover nothing and
+    are written to ``quarantine``. Both stores go through one sweep, so neither is compared with
+    the other row by row.
+    """
+    _set_aside(spark, [one, other], quarantine)
+    valid = keep_ordered(_flagged(spark, [one, other], identified=False).select("source", "lo", "hi"))
+    weights = {"in_one": (F.col("source") == one["name"]).cast("int"), "in_other": (F.col("source") == other["name"]).cast("int")}
+    pieces = coverage_segments(valid, weights=weights).where("(in_one > 0) != (in_other > 0)")
+    pieces = pieces.select("lo", "hi", F.when(F.col("in_one") > 0, one["name"]).otherwise(other["name"]).alias("only_in"))
+    found = contiguous_runs_by_value(pieces, "only_in")
+    return found.select(long_to_address("lo").alias("start"), long_to_address("hi").alias("end"), "only_in")
+
+
 def run_job(
     spark: SparkSession,
     source: dict | list[dict],
@@ -120,9 +143,7 @@ def run_job(
             r = first[0]
             raise JobFailed(f"invalid range ({r['error']}) in {r['source']}: {r['start']!r}, {r['end']!r}")
     else:
-        bad = _flagged(spark, sources, identified=True).filter("error is not null")
-        ident = [c for c in ("range_id", "file_path", "line_no", "value") if c in bad.columns]
-        bad.select("source", *ident, "start", "end", "error").write.mode("overwrite").parquet(quarantine)
+        _set_aside(spark, sources, quarantine)
     valid = keep_ordered(_flagged(spark, sources, identified=False).select("lo", "hi"))
     ex = exclusive_ranges(valid)
     out = ex.select("lo", long_to_address("lo").alias("start"), long_to_address("hi").alias("end"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangecover.operators.ranges import decode_ranges, encode_ranges, normalize_ranges, with_range_error
+from rangecover.operators.added import added_addresses
+from rangecover.operators.ranges import decode_ranges, encode_ranges, normalize_ranges, valid_ranges, with_range_error
 from rangecover.plans.common import stored_ranges
 from rangecover.plans.coverage_reports import orders_ranges
 from rangecover.sources.tables import load_stored_ranges, read_table
 from rangecover.sources.text import parse_range_lines
 
+#: Stands for the day of files without one, before all others.
+UNDATED = -(1 << 31)
+
 
 def load_stored_ranges_of_store(spark: SparkSession, base: str) -> DataFrame:
     return load_stored_ranges(stored_ranges(spark, base))
@@ -41,6 +45,17 @@ def validate_stored_ranges(spark: SparkSession, base: str) -> DataFrame:
     return with_range_error(rows).select("range_id", "error")
 
 
+def new_addresses_per_feed_day(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses that each day's files cover, and those of them that no earlier file covered.
+
+    The day is that of the folder ``dt=YYYY-MM-DD``; files outside such folders are older than all others.
+    """
+    lines = valid_ranges(parse_range_lines(read_table(spark, base, "range_lines")), "start", "end")
+    day = F.unix_date(F.try_to_date(F.regexp_extract("file_path", r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd"))
+    per_day = added_addresses(lines.select(F.coalesce(day, F.lit(UNDATED)).alias("feed"), "lo", "hi"), "feed")
+    return per_day.where(F.col("feed") != UNDATED).select(F.date_from_unix_date("feed").alias("day"), "covered", "added")
+
+
 def _line_errors(lines: DataFrame) -> DataFrame:
     return with_range_error(parse_range_lines(lines), "start", "end")
 

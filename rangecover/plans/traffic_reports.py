@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rangecover.functions.address import address_to_long, long_to_address
 from rangecover.operators import coverage as cov
+from rangecover.operators.added import rank_by_added_hits
 from rangecover.operators.changes import utc_day
 from rangecover.operators.concentration import concentration_blocks
 from rangecover.operators.history import coverage_when_seen, range_versions
@@ -154,6 +155,11 @@ def hits_per_list(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rank_lists_by_added_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Which lists are worth keeping: each next one adds the most hits that those before it miss."""
+    return rank_by_added_hits(hits_per_address(distinct_hits(spark, base)), valid_stored_ranges(spark, base, "list_id"))
+
+
 def daily_hits_per_kind(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day and list kind: distinct hits whose address some range of that kind covers."""
     kinds = range_lists(spark, base).select("list_id", "kind")
