@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ class Pieces:
                 self.letter[ord(piece)] = i
         self.letter[ord(" ")], self.letter[ord(SPACE)] = self.letter[ord(SPACE)], -2 - ord(SPACE)
         pairs = {normal[p[:k]] * self.size + normal[p[k:]]: i for p, i in normal.items() for k in range(1, len(p)) if p[:k] in normal and p[k:] in normal}
-        self.pairs = np.full(1 << (8 * len(pairs)).bit_length(), -1)  # a hash table; a pair whose slot is taken goes to the next free one
+        self.pairs = np.full(1 << (4 * len(pairs)).bit_length(), -1)  # a hash table; a pair whose slot is taken goes to the next free one
         self.merged = np.full(len(self.pairs), -1, np.int32)
         for pair, slot in zip(pairs, self._slots(np.array(list(pairs), np.int64)).tolist(), strict=True):
             while self.pairs[slot] >= 0:
@@ -261,12 +262,12 @@ def encode(docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 0, t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for batch in batches:
-            key, own = batch.column(len(columns)).to_pylist(), batch.select(range(len(columns)))
-            texts = batch.column(place).to_pylist()
-            for a, b in groups([len(t or "") for t in texts], CHUNK):
-                tokens, ends = pieces.encode([t or "" for t in texts[a:b]], [k & 0xFFFFFFFFFFFFFFFF for k in key[a:b]], rate, seed & 0xFFFFFFFFFFFFFFFF)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens, pa.int32()), mask=pa.array([t is None for t in texts[a:b]]))
-                yield pa.RecordBatch.from_arrays([*own.slice(a, b - a).columns, lists], [*columns, "tokens"])
+            for a, b in groups(pc.utf8_length(batch.column(place)).fill_null(0).to_pylist(), CHUNK):
+                *own, key = batch.slice(a, b - a).columns
+                texts = own[place].fill_null("").to_pylist()
+                tokens, ends = pieces.encode(texts, [k & 0xFFFFFFFFFFFFFFFF for k in key.to_pylist()], rate, seed & 0xFFFFFFFFFFFFFFFF)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens, pa.int32()), mask=own[place].is_null())
+                yield pa.RecordBatch.from_arrays([*own, lists], [*columns, "tokens"])
 
     keyed = docs.select("*", F.xxhash64(F.lit(seed), F.col("doc_id")).alias("merge key"))
     return keyed.mapInArrow(run, T.StructType([*docs.schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
@@ -282,9 +283,10 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for batch in batches:
-            column = batch.column(place)
-            tokens, ends, known = column.values.to_numpy(), column.offsets.to_pylist(), column.is_valid().to_pylist()
-            texts = [pieces.decode(tokens[a:b].tolist()) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], known, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "decoded"])
+            for begin, end in groups(pc.list_value_length(batch.column(place)).fill_null(0).to_pylist(), CHUNK):
+                own = batch.slice(begin, end - begin).columns
+                tokens, ends, known = own[place].values.to_numpy(), own[place].offsets.to_pylist(), own[place].is_valid().to_pylist()
+                texts = [pieces.decode(tokens[a:b].tolist()) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], known, strict=True)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(texts, pa.string())], [*columns, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
