@@ -60,9 +60,6 @@ class Pieces:
         if (self.byte_ids < 0).any() or any("\n" in p or SPACE in p.lstrip(SPACE) for p in normal):
             raise ValueError("the model needs byte pieces, and no piece may reach over a word's start or a line end")
         self.size = len(ids)
-        self.raw = [bytes([int(np.flatnonzero(self.byte_ids == i)[0])]) if processor.is_byte(i) else b"" for i in ids]
-        for piece, i in normal.items():
-            self.raw[i] = piece.replace(SPACE, " ").encode()
         self.letter = -2 - np.arange(0x110000, dtype=np.int32)  # characters without a piece of their own
         for piece, i in normal.items():
             if len(piece) == 1:
@@ -218,9 +215,24 @@ class Pieces:
             out[at[more] + k] = table[which[more], k]
         return out, np.repeat(owner, count)
 
-    def decode(self, tokens: list[int]) -> str:
-        """The text again; the first piece starts with a space that the encoder added."""
-        return b"".join([self.raw[t] for t in tokens])[1:].decode()
+
+@lru_cache(maxsize=2)
+def spellings(model: bytes) -> list[bytes]:
+    """The bytes that each piece stands for; all that decoding needs of a model."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def spelled(i: int) -> bytes:
+        piece = processor.id_to_piece(i)
+        if processor.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        return b"" if processor.is_control(i) or processor.is_unknown(i) else piece.replace(SPACE, " ").encode()
+
+    return [spelled(i) for i in range(processor.get_piece_size())]
+
+
+def spell(raw: list[bytes], tokens: list[int]) -> str:
+    """The text again; the first piece starts with a space that the encoder added."""
+    return b"".join([raw[t] for t in tokens])[1:].decode()
 
 
 def _mixed(key: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -281,12 +293,12 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     place, columns = encoded.columns.index("tokens"), encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(model)
+        raw = spellings(model)
         for batch in batches:
             for begin, end in groups(pc.list_value_length(batch.column(place)).fill_null(0).to_pylist(), CHUNK):
                 own = batch.slice(begin, end - begin).columns
                 tokens, ends, known = own[place].values.to_numpy(), own[place].offsets.to_pylist(), own[place].is_valid().to_pylist()
-                texts = [pieces.decode(tokens[a:b].tolist()) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], known, strict=True)]
+                texts = [spell(raw, tokens[a:b].tolist()) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], known, strict=True)]
                 yield pa.RecordBatch.from_arrays([*own, pa.array(texts, pa.string())], [*columns, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

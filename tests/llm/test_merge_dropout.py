@@ -10,11 +10,12 @@ TEXTS = ["", " ", "  a  b \n\n c", "▁x ▁", "日本語 text 😀", "a" * 300
 def test_rate_zero_equals_library():
     path = M.default_model()
     with open(path, "rb") as file:
-        pieces = M.Pieces(file.read())
+        model = file.read()
+    pieces, raw = M.Pieces(model), M.spellings(model)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     tokens, ends = pieces.encode(TEXTS, [1] * len(TEXTS), 0)
     for text, part in zip(TEXTS, np.split(tokens, ends[:-1]), strict=True):
-        assert pieces.decode(part.tolist()) == text
+        assert M.spell(raw, part.tolist()) == text
         assert "▁" in text or part.tolist() == library.encode(text)
     word = pieces.letter[[ord(c) for c in " extraordinarily"]]
     key = np.array([9], np.uint64)
@@ -24,13 +25,14 @@ def test_rate_zero_equals_library():
 
 def test_repeated_words_are_split_in_different_ways():
     with open(M.default_model(), "rb") as file:
-        pieces = M.Pieces(file.read())
+        model = file.read()
+    pieces, raw = M.Pieces(model), M.spellings(model)
     text = "extraordinarily " * 1000
     for rate, ways in ((0, 1), (0.2, 8)):
         tokens, ends = pieces.encode([text, "", text], [5, 6, 5], rate, 1)
         one, empty, again = np.split(tokens, ends[:-1])
-        assert pieces.decode(one.tolist()) == text and not len(empty) and one.tolist() == again.tolist()
-        starts = [i for i, t in enumerate(one.tolist()) if pieces.raw[t].startswith(b" ")] + [len(one)]
+        assert M.spell(raw, one.tolist()) == text and not len(empty) and one.tolist() == again.tolist()
+        starts = [i for i, t in enumerate(one.tolist()) if raw[t].startswith(b" ")] + [len(one)]
         found = {tuple(one[a:b].tolist()) for a, b in zip(starts[:-2], starts[1:-1], strict=True)}
         assert len(found) >= ways and (rate or len(found) == 1)
 
