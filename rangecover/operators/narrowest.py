@@ -44,5 +44,6 @@ def narrowest_range(points: DataFrame, ranges: DataFrame, payload: Sequence[str]
     used = F.array_sort(F.collect_set("bits"))  # at most 33 sizes
     keys = points.select(F.col(pos).alias(pos), F.explode(F.lit(blocks.select(used).first()[0] or [0])).alias("bits"))
     keys = keys.withColumn("block", F.expr(f"shiftright({pos}, bits)"))
-    found = keys.join(blocks, ["bits", "block"]).groupBy(pos).agg(best.alias("of"))
+    # Spark takes the blocks for as small as the compressed ranges and would send them all to every task.
+    found = keys.join(blocks.hint("merge"), ["bits", "block"]).groupBy(pos).agg(best.alias("of"))
     return found.select(pos, *[f"of.{c}" for c in fields[1:]])

@@ -116,3 +116,10 @@ def test_narrowest_range(spark):
     got = narrowest_range(spark.createDataFrame([(p,) for p in points], "pos long"), frame.where("range_id > 0"))
     want = {p: min((hi - lo, i) for i, lo, hi in ranges if lo <= p <= hi)[1] for p in points}
     assert {r.pos: r.range_id for r in got.collect()} == {p: i for p, i in want.items() if i}
+
+
+def test_blocks_are_never_sent_whole_to_every_task(spark):
+    ranges = spark.createDataFrame([(1, 5, 9), (2, 0, 900)], "range_id long, lo long, hi long")
+    found = narrowest_range(spark.createDataFrame([(7,), (12,)], "pos long"), ranges)
+    assert {(r.pos, r.range_id) for r in found.collect()} == {(7, 1), (12, 2)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
