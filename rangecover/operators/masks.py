@@ -2,9 +2,10 @@
 
 Each dimension member gets a rank; member ``r`` owns bit ``r % 62`` of mask
 word ``r // 62``. Ranges are first merged per member into disjoint blocks, so
-a member contributes its bit at most once at any address. The running sum of
-``+bit`` at block starts and ``-bit`` at block ends is then exactly the set of
-members covering each address, and the usual distributed scan computes it.
+a member contributes its bit at most once at any address. Every block start and
+end flips its bit, so the running XOR is exactly the set of members covering each
+address, and the usual distributed scan computes it. Unlike a sum, it can't
+overflow, in whatever order the flips are put together.
 
 The number of words is sized from the dimension's row count, a one-number
 aggregate, so the mask schema fits the data without a fixed cap.
@@ -54,16 +55,16 @@ def mask_segments(
     """
     blocks = covered_blocks(ranges.select(key, "lo", "hi"), keys=[key], bucket_bits=bucket_bits)
     blocks = blocks.join(ranked, key, "inner")
-    weights = {
+    masks = {
         f"m{w}": F.when(
             F.floor(F.col("rank") / BITS_PER_WORD) == w,
             _power_of_two(F.col("rank") % BITS_PER_WORD),
         ).otherwise(F.lit(0).cast("long"))
         for w in range(words)
     }
-    bounds = boundaries(blocks.select("lo", "hi", "rank"), weights=weights, bucket_bits=bucket_bits)
-    segs = segments_from_boundaries(bounds)
-    return segs.select("lo", "hi", *weights)
+    marked = blocks.select("lo", "hi", *[bit.alias(m) for m, bit in masks.items()])
+    segs = segments_from_boundaries(boundaries(marked, owners=list(masks), bucket_bits=bucket_bits))
+    return segs.select("lo", "hi", *[F.col(f"owner_{m}").alias(m) for m in masks])
 
 
 def _power_of_two(k: Column) -> Column:

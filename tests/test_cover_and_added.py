@@ -8,6 +8,7 @@ import pytest
 
 from rangecover.operators.added import added_addresses, rank_by_added_hits
 from rangecover.operators.cover import fewest_covering_ranges
+from rangecover.operators.masks import mask_segments, rank_members, word_count
 from rangecover.plans.jobs import reconcile_stores
 from rangecover.plans.store_reports import prune_redundant_ranges
 from rangecover.plans.table_reports import new_addresses_per_feed_day
@@ -167,3 +168,11 @@ def test_what_only_one_store_covers(spark):
     found = sorted(map(tuple, reconcile_stores(spark, *sources, bad).collect()))
     assert found == [("0.0.0.1", "0.0.0.3", "old"), ("0.0.0.10", "0.0.0.12", "new"), ("0.0.0.7", "0.0.0.9", "old")]
     assert sorted((r.source, r.range_id, r.error) for r in spark.read.parquet(bad).collect()) == [("new", 4, "reversed"), ("old", 4, "bad_start")]
+
+
+def test_masks_of_lists_with_many_blocks_close_together(spark):
+    """Sixty-two lists fill a word of the mask; the last one has the greatest bit, which a sum can't hold often."""
+    ranges = spark.range(62).selectExpr("id as list_id", "0L as lo", "1L as hi").unionByName(spark.range(2, 1000).selectExpr("61L as list_id", "id * 2 as lo", "id * 2 as hi"))
+    ranked, members = rank_members(ranges, "list_id", ["list_id"])
+    found = mask_segments(ranges, "list_id", ranked, word_count(members)).where("m0 != 0").collect()
+    assert {(r.lo, r.hi): r.m0 for r in found} == {(0, 1): 2**62 - 1} | {(2 * i, 2 * i): 2**61 for i in range(2, 1000)}
