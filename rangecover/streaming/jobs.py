@@ -22,7 +22,7 @@ from rangecover.operators.coverage import (
     filter_by_depth,
     segments_from_boundaries,
 )
-from rangecover.operators.ranges import keep_ordered, valid_ranges, with_range_error
+from rangecover.operators.ranges import valid_ranges, with_range_error
 from rangecover.plans.change_store import create_range_store, has_range_store, merge_changes, read_range_store
 from rangecover.sources.text import number_lines, parse_range_lines
 from rangecover.streaming.versions import latest_before, snapshot_path, write_snapshot
@@ -76,7 +76,7 @@ def start_exclusive_from_lines(
         extra = [c for c in df.columns if c != "value"]
         bad = flagged.filter(F.col("error").isNotNull()).select("file_path", "line_no", *extra, "value", "error")
         _write_batch(bad, f"{root}/quarantine", batch_id)
-        new_points = boundary_points(keep_ordered(flagged.select("lo", "hi")))
+        new_points = boundary_points(valid_ranges(parse_range_lines(df.select("value")), "start", "end"))
         prev = latest_before(spark, root, "points", batch_id)
         if prev is not None:
             new_points = new_points.unionByName(spark.read.parquet(snapshot_path(root, "points", prev)))
