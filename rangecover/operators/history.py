@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 
 from rangecover.operators.changes import TIME_BUCKET_BITS, utc_day
 from rangecover.operators.coverage import boundaries
+from rangecover.operators.dominance import sums_up_to
 from rangecover.operators.ranges import valid_ranges
 from rangecover.operators.scan import ordered_scan, pin_frame
 
 #: The place in time of rows that were there before any change.
 ALWAYS = -(1 << 62)
 
-#: Width of the buckets in which instants are put in order, about 18 minutes.
-INSTANT_BUCKET_BITS = 30
-
 #: Days that one sweep over the address space counts at once.
 DAYS_AT_ONCE = 32
 
@@ -67,18 +65,6 @@ def _corners(versions: DataFrame) -> DataFrame:
     return versions.select(F.inline(corners)).where("at is not null")
 
 
-def _blocks_before(n: str, levels: int) -> Column:
-    """Aligned blocks of instants, at most one of each size, that make up all before the n-th."""
-    taken = [F.when(F.expr(f"shiftright({n}, {k}) % 2 = 1"), F.expr(f"shiftright({n}, {k}) - 1 + {k}L * {1 << 40}L")) for k in range(levels)]
-    return F.array_compact(F.array(F.lit(-1).cast("long"), *taken))
-
-
-def _blocks_around(n: str, levels: int) -> Column:
-    """Aligned blocks around the n-th instant that some later one takes as a whole."""
-    taken = [F.when(F.expr(f"shiftright({n}, {k}) % 2 = 0"), F.expr(f"shiftright({n}, {k}) + {k}L * {1 << 40}L")) for k in range(levels)]
-    return F.array_compact(F.array(*taken))
-
-
 def coverage_when_seen(points: DataFrame, versions: DataFrame) -> DataFrame:
     """``addr, at, depth, range_id, list_id`` for distinct ``addr, at`` (microseconds).
 
@@ -86,34 +72,14 @@ def coverage_when_seen(points: DataFrame, versions: DataFrame) -> DataFrame:
     covered the address at that instant; the ids are those of the only one, if it is 1.
 
     What covers an address at an instant is the sum of all corners before it in both
-    time and address. Instants of change are numbered and put in a tree of aligned
-    blocks. A point takes at most one block of each size, in which the
-    sum over addresses is one ordered scan. What was there from the start
-    is one further block. So the work grows with the logarithm of the changes, not
-    with their product with the points.
+    time and address (see ``rangecover.operators.dominance``).
     """
-    corners = pin_frame(_corners(versions))
-    moments = corners.where(F.col("at") != ALWAYS).select("at", F.lit(1).alias("change")).unionByName(points.select("at", F.lit(0).alias("change")))
-    moments = moments.groupBy("at").agg(F.max("change").alias("change"))
-    moments = pin_frame(ordered_scan(moments, "at", bucket_bits=INSTANT_BUCKET_BITS, sums=["change"], pin=True).select("at", "change", F.col("run_change").alias("n")))
-    levels = int(moments.agg(F.max("n")).first()[0] or 0).bit_length()
-
     sums = ["depth", "nulls", "range_id", "list_id"]
-    first = corners.where(F.col("at") == ALWAYS).select(F.lit(-1).cast("long").alias("block"), "pos", *sums)
-    later = corners.join(moments.where("change = 1").select("at", (F.col("n") - 1).alias("n")), "at")
-    later = later.select(F.explode(_blocks_around("n", levels)).alias("block"), "pos", *sums)
-    placed = pin_frame(points.join(moments.select("at", "n"), "at").select("addr", "at", "n"))
-    wanted = placed.select("addr", "n").distinct().select("addr", "n", F.explode(_blocks_before("n", levels)).alias("block"))
-
-    asked = wanted.select("block", F.col("addr").alias("pos")).distinct()
-    asked = asked.select("*", *[F.lit(0).cast("long").alias(c) for c in sums], F.lit(True).alias("asked"))
-    events = first.unionByName(later).withColumn("asked", F.lit(False)).unionByName(asked)
-    events = events.groupBy("block", "pos").agg(F.sum("depth").alias("depth"), F.sum("nulls").alias("nulls"), F.bit_xor("range_id").alias("range_id"), F.bit_xor("list_id").alias("list_id"), F.max("asked").alias("asked"))
-    scanned = ordered_scan(events, "pos", keys=["block"], sums=sums[:2], xors=sums[2:], pin=True).where("asked")
-    parts = wanted.join(scanned.select("block", F.col("pos").alias("addr"), *[F.col(f"run_{c}").alias(c) for c in sums]), ["block", "addr"])
-    total = parts.groupBy("addr", "n").agg(F.sum("depth").alias("depth"), F.sum("nulls").alias("nulls"), F.bit_xor("range_id").alias("range_id"), F.bit_xor("list_id").alias("list_id"))
+    corners = _corners(versions).select(F.col("pos").alias("x"), F.col("at").alias("y"), F.lit(0).alias("asked"), *sums)
+    asked = points.select(F.col("addr").alias("x"), F.col("at").alias("y"), F.lit(1).alias("asked"), *[F.lit(0).cast("long").alias(c) for c in sums])
+    total = sums_up_to(corners.unionByName(asked), sums=sums[:2], xors=sums[2:])
     alone = F.col("depth") == 1
-    return placed.join(total, ["addr", "n"]).select("addr", "at", "depth", F.when(alone, F.col("range_id")).alias("range_id"), F.when(alone & (F.col("nulls") == 0), F.col("list_id")).alias("list_id"))
+    return total.select(F.col("x").alias("addr"), F.col("y").alias("at"), "depth", F.when(alone, F.col("range_id")).alias("range_id"), F.when(alone & (F.col("nulls") == 0), F.col("list_id")).alias("list_id"))
 
 
 def coverage_by_day(base: DataFrame, changes: DataFrame) -> DataFrame:
