@@ -3,7 +3,7 @@
 import pytest
 
 from rangecover.operators.ranges import with_range_error
-from rangecover.sources.text import parse_range_lines, read_range_text, write_range_text
+from rangecover.sources.text import parse_range_lines, read_lines, read_range_text, write_range_text
 
 LINES = [
     ("1.2.3.4 ,  1.2.3.9", None, ("1.2.3.4", "1.2.3.9")),
@@ -86,3 +86,21 @@ def test_single_file_is_sorted(spark, tmp_path):
     write_range_text(rows, str(tmp_path / "out"), single_file=True, order="id")
     (file,) = (tmp_path / "out").glob("part-*.txt")
     assert file.read_text().splitlines() == [f"{i}, x" for i in range(500)]
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    sc = spark.sparkContext
+    most = 4 * sc.defaultParallelism
+    folders = max(most, 32) + 8
+    for i in range(folders):
+        (tmp_path / f"feed={i}").mkdir()
+        (tmp_path / f"feed={i}" / "a.txt").write_text("1.1.1.1, 1.1.1.2\n")
+    sc.setJobGroup("listing", "")
+    try:
+        lines = read_lines(spark, str(tmp_path))
+        tracker = sc.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= most
+    assert lines.count() == folders
