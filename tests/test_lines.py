@@ -3,6 +3,7 @@
 import pytest
 
 from rangecover.operators.ranges import with_range_error
+from rangecover.sources import text
 from rangecover.sources.text import parse_range_lines, read_lines, read_range_text, write_range_text
 
 LINES = [
@@ -104,3 +105,11 @@ def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert stages and max(s.numTasks for s in stages) <= most
     assert lines.count() == folders
+
+
+def test_single_file_is_sorted_over_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "PIECE_BITS", 3)
+    rows = spark.range(100, 300, 3).selectExpr("id", "cast(id as string) start", "'x' end").repartition(5)
+    write_range_text(rows, str(tmp_path / "out"), single_file=True, order="id")
+    (file,) = (tmp_path / "out").glob("part-*.txt")
+    assert file.read_text() == "".join(f"{i}, x\n" for i in range(100, 300, 3))
