@@ -31,6 +31,9 @@ from rangecover.streaming.versions import latest_before, snapshot_path, write_sn
 #: How far behind the newest hit others are still remembered by Spark's state.
 DELAY_DAYS = 3
 
+#: Tasks that share the hits of one day when a batch is stored.
+PARTS_OF_DAY = 4
+
 #: Width of the address buckets in which hits meet the blocks of lists.
 LOOKUP_BUCKET_BITS = 16
 
@@ -99,7 +102,9 @@ def start_hit_dedupe(
     def batch(rows: DataFrame, batch_id: int) -> None:
         new = _new_hits(spark, root, rows, batch_id).withColumn("day", utc_day("seen_at"))
         location = f"{root}/hits/batch={batch_id}"
-        new.write.mode("overwrite").partitionBy("day").parquet(location)
+        # A day's hits are put together first, in a few parts; else every task would write a file for every day.
+        together = new.repartition("day", F.pmod("hit_id", F.lit(PARTS_OF_DAY)))
+        together.write.mode("overwrite").partitionBy("day").parquet(location)
         if then:
             then(spark.read.schema(schema).parquet(location), batch_id)
 

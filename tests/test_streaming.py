@@ -62,6 +62,16 @@ def test_every_hit_is_kept_once_however_late(spark, data_dir, tmp_path):
     assert sorted(map(repr, stored.select(schema.names).collect())) == sorted({repr(r) for r in rows})
 
 
+def test_hits_of_a_day_are_stored_in_few_files(spark, tmp_path):
+    landing, root = str(tmp_path / "in"), tmp_path / "out"
+    rows = spark.range(3000).selectExpr("id hit_id", "timestamp_seconds(1790000000 + id % 3 * 86400) seen_at")
+    rows.coalesce(1).write.parquet(landing)
+    hits.start_hit_dedupe(spark, landing, str(root), str(tmp_path / "ckpt")).awaitTermination()
+    days = list((root / "hits" / "batch=0").glob("day=*"))
+    assert len(days) == 3 and all(len(list(day.glob("part-*"))) <= hits.PARTS_OF_DAY for day in days)
+    assert hits.stored_hits(spark, str(root)).count() == 3000
+
+
 def test_hit_batch_run_again_replaces_its_own(spark, tmp_path):
     start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
     landing, root, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "ckpt"
