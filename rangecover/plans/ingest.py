@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rangecover.functions.address import long_to_address
 from rangecover.operators.ranges import with_range_error
+from rangecover.operators.scan import pin_frame
 from rangecover.sources.text import read_range_text
 from rangecover.sources.workspace import is_written
 
@@ -18,7 +19,8 @@ def ingest_lines(spark: SparkSession, folder: str, table: str, quarantine: str)
     (a left anti join on the key), so loading the same files again adds
     nothing. Invalid lines go to ``quarantine`` with their error, again once.
     """
-    lines = with_range_error(read_range_text(spark, folder, numbered=True), "start", "end")
+    # Valid and invalid lines are two writes; the files are read and numbered once for both.
+    lines = pin_frame(with_range_error(read_range_text(spark, folder, numbered=True), "start", "end"))
     extra = [c for c in lines.columns if c not in ("file_path", "line_no", "value", "start", "end", "lo", "hi", "error")]
     key = ["file_path", "line_no", *extra]
     good = lines.filter(F.col("error").isNull()).select(
