@@ -2,12 +2,14 @@
 
 Two generative models are counted over hashed n-grams: one of the target text
 (labelled good and harmless), one of the whole corpus. The n-grams are single
-words, runs of punctuation, and doublings of a word. The log
+words, runs of punctuation, doublings of a word and, for a draw, all pairs of
+neighbouring words. The log
 ratio of a document's likelihood under both is its importance. Adding Gumbel
 noise and keeping the k largest values draws k documents without replacement
 in proportion to their importance (Xie et al., "Data Selection for Language
 Models via Importance Resampling", 2023). To clean a corpus, no number is drawn:
 all documents stay that are not less like the target than labelled good ones.
+That is judged without word pairs, since good text that isn't labelled has unusual ones too.
 """
 
 from __future__ import annotations
@@ -24,11 +26,16 @@ from pyspark.sql import functions as F
 from rangecover.llm.arrow import groups, utf8
 from rangecover.sources.workspace import checkpoint_root
 
+#: Buckets for words, and again as many for word pairs.
 BUCKETS = 1 << 20
 
-#: Shares that differ by less than this factor (as a logarithm) count as equal.
+#: Shares of words that differ by less than this factor (as a logarithm) count as equal.
 LEAST_RATIO = 2.0
 
+#: Added to the found and to the expected number of each word pair in the target text. Most
+#: pairs are rare, and it says little that a rare one is missing there.
+PAIR_PRIOR = 200
+
 #: At most so many labelled documents make the target model.
 MAX_LABELLED = 100_000
 
@@ -42,27 +49,39 @@ CHUNK = 2_000_000
 DOUBLED = 0
 
 
-def ngram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every n-gram of the texts, and the text each belongs to."""
+def ngram_buckets(texts: list[bytes], pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every n-gram of the texts, and the text each belongs to.
+
+    With ``pairs``, every two neighbouring words of a text have a bucket from ``BUCKETS`` on too.
+    """
     tokens = [TOKEN.findall(text.lower()) for text in texts]
     owners = np.repeat(np.arange(len(texts)), [len(t) for t in tokens])
     hashes = np.fromiter((crc32(word) for words in tokens for word in words), np.uint32, len(owners))
-    doubled = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]))
+    first = np.flatnonzero(owners[1:] == owners[:-1])
+    doubled = first[hashes[first] == hashes[first + 1]]
     words = hashes.astype(np.int64) % (BUCKETS - 1) + 1
-    return np.concatenate([words, np.full(len(doubled), DOUBLED)]), np.concatenate([owners, owners[doubled]])
+    buckets, places = [words, np.full(len(doubled), DOUBLED)], [owners, owners[doubled]]
+    if pairs:
+        both = (hashes[first].astype(np.uint64) << np.uint64(32)) | hashes[first + 1]
+        mixed = (both * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+        buckets.append(mixed.astype(np.int64) % BUCKETS + BUCKETS)
+        places.append(owners[first])
+    return np.concatenate(buckets), np.concatenate(places)
 
 
-def _bucket_counts(docs: DataFrame) -> DataFrame:
+def _bucket_counts(docs: DataFrame, pairs: bool) -> DataFrame:
     """``bucket, n, n_target`` over ``text, target``: every task adds up its own documents first."""
 
+    size = 2 * BUCKETS if pairs else BUCKETS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        every, target = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for batch in batches:
             texts, good = utf8(batch.column(0)), np.array(batch.column(1).to_pylist(), dtype=bool)
             for a, b in groups([len(t) for t in texts], CHUNK):
-                buckets, owners = ngram_buckets(texts[a:b])
-                every += np.bincount(buckets, minlength=BUCKETS)
-                target += np.bincount(buckets[good[a:b][owners]], minlength=BUCKETS)
+                buckets, owners = ngram_buckets(texts[a:b], pairs)
+                every += np.bincount(buckets, minlength=size)
+                target += np.bincount(buckets[good[a:b][owners]], minlength=size)
         at = np.flatnonzero(every)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(every[at]), pa.array(target[at])], ["bucket", "n", "n_target"])
 
@@ -70,17 +89,22 @@ def _bucket_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
+def log_ratios(docs: DataFrame, pairs: bool = False) -> np.ndarray:
     """For each bucket, the log of its share in the target text over its share in all text.
 
-    The median n-gram of the target text counts as neutral, so that a longer
+    The median word of the target text counts as neutral, so that a longer
     text isn't better for its length. The model has a fixed number of buckets,
     whatever the corpus.
     """
-    rows = _bucket_counts(docs).toArrow()
-    every, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    rows = _bucket_counts(docs, pairs).toArrow()
+    every, target = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
     at = rows["bucket"].to_numpy()
     every[at], target[at] = rows["n"].to_numpy(), rows["n_target"].to_numpy()
+    words = _word_ratios(every[:BUCKETS], target[:BUCKETS])
+    return np.concatenate([words, _pair_ratios(every[BUCKETS:], target[BUCKETS:])]) if pairs else words
+
+
+def _word_ratios(every: np.ndarray, target: np.ndarray) -> np.ndarray:
     if not target.sum():
         return np.zeros(BUCKETS)
     expected = (every + 1) / (every.sum() + BUCKETS) * target.sum()
@@ -90,15 +114,22 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     return np.where(np.abs(ratio) < LEAST_RATIO, 0.0, ratio)
 
 
+def _pair_ratios(every: np.ndarray, target: np.ndarray) -> np.ndarray:
+    if not target.sum():
+        return np.zeros(BUCKETS)
+    return np.log((target + PAIR_PRIOR) / (every / every.sum() * target.sum() + PAIR_PRIOR))
+
+
 def with_importance(docs: DataFrame, weights: np.ndarray, seed: int) -> DataFrame:
     """``docs`` with ``importance``, the summed log ratios of a text's n-grams, and the noisy ``priority``."""
+    pairs = len(weights) > BUCKETS
     text, names = docs.columns.index("text"), [*docs.columns, "importance"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, out = utf8(batch.column(text)), np.zeros(batch.num_rows)
             for a, b in groups([len(t) for t in texts], CHUNK):
-                buckets, owners = ngram_buckets(texts[a:b])
+                buckets, owners = ngram_buckets(texts[a:b], pairs)
                 out[a:b] = np.bincount(owners, weights[buckets], minlength=b - a)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names)
 
@@ -165,10 +196,10 @@ def _targets(judged: DataFrame) -> DataFrame:
     return judged.where("good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select("doc_id", F.lit(True).alias("target"))
 
 
-def fitted_weights(docs: DataFrame, targets: DataFrame) -> np.ndarray:
+def fitted_weights(docs: DataFrame, targets: DataFrame, pairs: bool = False) -> np.ndarray:
     """The log ratios of ``docs``, with those in ``targets`` as the target text."""
     marked = docs.select("doc_id", "text").join(F.broadcast(targets), "doc_id", "left")
-    return log_ratios(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")))
+    return log_ratios(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")), pairs)
 
 
 def clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -206,7 +237,7 @@ class Draw:
         self.docs, self.seed = docs, seed
         judged = judged_documents(labels)
         n, n_good = judged.agg(F.count("*"), F.count_if("good")).first()
-        self.weights = fitted_weights(docs, _targets(judged))
+        self.weights = fitted_weights(docs, _targets(judged), pairs=True)
         self.scored = with_importance(docs.select("doc_id", "text"), self.weights, seed).drop("text").checkpoint()
         share = keep if keep is not None else n_good / n if n else 1.0
         self.least = threshold_of_largest(self.scored, "priority", round(share * self.scored.count()))

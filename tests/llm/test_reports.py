@@ -129,6 +129,15 @@ def test_resampling_keeps_good_held_out_documents(spark):
     assert Draw(odd, spark.createDataFrame([], "doc_id long, quality int, toxic int")).documents().count() == 3
 
 
+def test_resampling_tells_texts_apart_by_word_pairs(spark):
+    # Made up: all texts hold the same words equally often, bad ones in reverse order.
+    words = "alpha beta gamma delta epsilon zeta".split()
+    docs = [(i, " ".join((words if i % 4 else words[::-1]) * 20)) for i in range(400)]
+    labels = [(i, int(i % 4 > 0), 0) for i in range(200)]
+    draw = Draw(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert {r.doc_id for r in draw.decisions().where("kept").collect()} == {i for i in range(400) if i % 4}
+
+
 def test_cleaning_keeps_all_clean_documents(spark, tmp_path):
     rng = random.Random(13)
     docs, labels = [], []
