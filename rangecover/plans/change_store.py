@@ -1,8 +1,8 @@
 """A stored range table that change batches are merged into.
 
 Rows are spread over a fixed number of parts by a hash of range_id. A merge
-writes a new version of only those parts where a change wins; a part without
-a new version is read from its last one. Each row carries the version of the
+writes only the rows that a change sets, so it costs as much as the changes, not
+as the table; a reader takes the newest row of each range. Each row carries the version of the
 change that last set it, and deleted rows stay as tombstones, so merging a
 batch again, or merging an older change late, leaves the table as it is.
 
@@ -11,8 +11,8 @@ and then claims the next number; if another writer was faster, the merge is
 done again on top of that one's version. A reader is bound to the files of one version,
 which no one changes.
 
-Layout: ``{root}/parts={how many}/state/v={version}/part={part}``. Older versions can still be read; delete them when no
-reader needs them and all their parts have newer versions.
+Layout: ``{root}/parts={how many}/state/v={version}/part={part}``. Version 0 holds the whole table, each
+later one the rows that it set. All of them are needed, and any version can still be read.
 """
 
 from __future__ import annotations
@@ -53,22 +53,12 @@ def _write(rows: DataFrame, folder: str, parts: int, version: int) -> bool:
     return move_if_free(rows.sparkSession, made, snapshot_path(folder, "state", version))
 
 
-def _locations(spark: SparkSession, store: str, version: int | None) -> dict[int, str]:
-    """Where the newest files of each part lie, up to and including ``version``."""
-    found = {}
-    for v in committed_versions(spark, store, "state"):
-        if version is None or v <= version:
-            folder = snapshot_path(store, "state", v)
-            for name in list_folder(spark, folder):
-                if name.startswith("part="):
-                    found[int(name[5:])] = f"{folder}/{name}"
-    return found
-
-
-def _read(spark: SparkSession, locations: list[str]) -> DataFrame:
-    if not locations:
+def _read(spark: SparkSession, store: str, versions: list[int]) -> DataFrame:
+    """The rows that these versions set."""
+    folders = [f"{snapshot_path(store, 'state', v)}/{name}" for v in versions for name in list_folder(spark, snapshot_path(store, "state", v)) if name.startswith("part=")]
+    if not folders:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(*locations)
+    return spark.read.schema(STATE_SCHEMA).parquet(*folders)
 
 
 def has_range_store(spark: SparkSession, root: str) -> bool:
@@ -78,8 +68,7 @@ def has_range_store(spark: SparkSession, root: str) -> bool:
 def create_range_store(spark: SparkSession, base: DataFrame, root: str, parts: int = 16) -> None:
     """Store ``base`` (range_id, list_id, start_ip, end_ip) as version 0; fails if it exists.
 
-    Of rows with the same range_id one is kept. Merges rewrite whole parts, so
-    choose more of them for a large table: a few GB each is a good size.
+    Of rows with the same range_id one is kept.
     """
     if has_range_store(spark, root) or not _write(newest_rows(initial_state(base)), f"{root}/parts={parts}", parts, 0):
         raise FileExistsError(root)
@@ -92,25 +81,27 @@ def merge_changes(spark: SparkSession, root: str, changes: DataFrame) -> int:
     """
     store, parts = _store(spark, root)
     new = pin_frame(changes_as_state(changes))
-    # At most one number for each part comes to the driver, here and below.
-    named = [r[0] for r in new.select(_part(parts)).distinct().collect()]
     while True:
-        current = committed_versions(spark, store, "state")[-1]
-        locations = _locations(spark, store, current)
-        stored = _read(spark, [locations[p] for p in named if p in locations])
-        both = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
-        newest = F.max_by("new", F.struct("ver_at", "ver_id", ~F.col("new")))
-        winners = both.groupBy("range_id").agg(newest.alias("new")).filter("new")
-        touched = [r[0] for r in winners.select(_part(parts)).distinct().collect()]
-        if not touched:
-            return current
-        rows = _read(spark, [locations[p] for p in touched if p in locations])
-        changed = new.filter(_part(parts).isin(touched)).select(*STATE_COLUMNS)
-        if _write(newest_rows(rows.unionByName(changed)), store, parts, current + 1):
-            return current + 1
+        versions = committed_versions(spark, store, "state")
+        # Rows of version 0 are older than any change.
+        earlier = _read(spark, store, versions[1:]).select("range_id", "ver_at", "ver_id").withColumn("new", F.lit(False))
+        both = new.withColumn("new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        newest = F.max_by(F.struct("new", *STATE_COLUMNS[1:]), F.struct("ver_at", "ver_id", ~F.col("new")))
+        winners = pin_frame(both.groupBy("range_id").agg(newest.alias("row")).where("row.new").select("range_id", "row.*").drop("new"))
+        if winners.isEmpty():
+            return versions[-1]
+        if _write(winners, store, parts, versions[-1] + 1):
+            return versions[-1] + 1
 
 
 def read_range_store(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The rows present in the stored table, as of one version: the latest now, unless one is given."""
     store, _ = _store(spark, root)
-    return live_rows(_read(spark, list(_locations(spark, store, version).values())))
+    versions = [v for v in committed_versions(spark, store, "state") if version is None or v <= version]
+    first = _read(spark, store, versions[:1])
+    if len(versions) == 1:
+        return live_rows(first)
+    changed = newest_rows(_read(spark, store, versions[1:]))
+    ids = changed.select(F.col("range_id").alias("changed_id"))
+    kept = first.join(ids, F.col("range_id").eqNullSafe(F.col("changed_id")), "left_anti")
+    return live_rows(kept).unionByName(live_rows(changed))

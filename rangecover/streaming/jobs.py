@@ -109,8 +109,8 @@ def start_change_merge(
 ) -> StreamingQuery:
     """Merge the change log into the range table as changes are delivered.
 
-    The table is kept under ``root`` as a stored range table, of which a batch
-    rewrites only the parts it changes; late and repeated changes are handled
+    The table is kept under ``root`` as a stored range table, to which a batch
+    adds only the rows it sets; late and repeated changes are handled
     exactly (see ``rangecover.plans.change_store``). With ``publish_exclusive`` every batch
     also writes the exclusive stretches of the new table to ``{root}/exclusive``.
     """

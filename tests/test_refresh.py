@@ -88,6 +88,20 @@ def test_merge_rewrites_only_changed_parts(spark, tmp_path):
     assert {r.start_ip for r in read_range_store(spark, root, 0).collect()} == {"10.0.0.1"}
 
 
+def test_merge_writes_only_the_rows_it_sets(spark, tmp_path):
+    base = spark.range(1000).selectExpr("id range_id", "1L list_id", "'10.0.0.1' start_ip", "'10.0.0.9' end_ip")
+    root = str(tmp_path / "store")
+    create_range_store(spark, base, root)
+    columns = "change_id long, range_id long, op string, list_id long, start_ip string, end_ip string, changed_at timestamp"
+    # Made up: range 7 is set, deleted, and then set by a change that is older than both.
+    changes = [(2, 7, "update", 2, "10.0.0.2", "10.0.0.9", 2), (3, 7, "delete", None, None, None, 3), (1, 7, "update", 2, "10.0.0.3", "10.0.0.9", 1)]
+    versions = [merge_changes(spark, root, spark.createDataFrame([(*c[:-1], datetime.datetime(2026, 10, c[-1]))], columns)) for c in changes]
+    assert versions == [1, 2, 2]
+    assert [spark.read.parquet(f"{root}/parts=16/state/v=000000000{v}").count() for v in range(3)] == [1000, 1, 1]
+    assert read_range_store(spark, root, 1).where("range_id = 7").first().start_ip == "10.0.0.2"
+    assert {r.range_id for r in read_range_store(spark, root).collect()} == set(range(1000)) - {7}
+
+
 def test_merges_at_the_same_time_both_survive(spark, tmp_path, monkeypatch):
     base = spark.range(100).selectExpr("id range_id", "1L list_id", "'10.0.0.1' start_ip", "'10.0.0.9' end_ip")
     root = str(tmp_path / "store")
