@@ -8,22 +8,25 @@ from day to day, without rebuilding the table for each instant.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rangecover.functions.address import SPACE_END
 from rangecover.operators.changes import TIME_BUCKET_BITS, utc_day
-from rangecover.operators.coverage import boundaries
 from rangecover.operators.dominance import sums_up_to
 from rangecover.operators.ranges import valid_ranges
-from rangecover.operators.scan import ordered_scan, pin_frame
+from rangecover.operators.scan import DEFAULT_BUCKET_BITS, ordered_scan, pin_frame
 
 #: The place in time of rows that were there before any change.
 ALWAYS = -(1 << 62)
 
 #: Days that one sweep over the address space counts at once.
-DAYS_AT_ONCE = 32
+DAYS_AT_ONCE = 512
+
+#: Depths (positions times days) that a task holds at once when it counts addresses.
+DEPTHS_AT_ONCE = 1 << 20
 
 
 def range_versions(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -85,28 +88,58 @@ def coverage_when_seen(points: DataFrame, versions: DataFrame) -> DataFrame:
 def coverage_by_day(base: DataFrame, changes: DataFrame) -> DataFrame:
     """``day, ranges, covered, exclusive`` at the end of each UTC day with changes.
 
-    One sweep over the address space counts ``DAYS_AT_ONCE`` days: every range weighs
-    1 on the days it was valid at the end of.
+    One sweep over the address space counts ``DAYS_AT_ONCE`` days. A version adds itself from the
+    first day that it was valid at the end of, and takes itself off from the day it ended.
     """
-    versions = valid_ranges(range_versions(base, changes))
-    versions = pin_frame(versions.select("lo", "hi", utc_day("valid_from").alias("first"), utc_day("valid_to").alias("last")))
     days = sorted(r[0] for r in changes.select(utc_day("changed_at").alias("day")).distinct().collect())  # one date for each day
-    out = base.sparkSession.createDataFrame([], "day date, ranges long, covered long, exclusive long")
+    known = base.sparkSession.createDataFrame(list(enumerate(days)), "k int, day date")
+    versions = valid_ranges(range_versions(base, changes)).select("lo", "hi", utc_day("valid_from").alias("first"), utc_day("valid_to").alias("last"))
+    for end in ("first", "last"):
+        versions = versions.join(F.broadcast(known.select(F.col("day").alias(end), F.col("k").alias(f"{end}_k"))), end, "left")
+    start, stop = F.coalesce("first_k", F.lit(0)), F.coalesce("last_k", F.lit(len(days)))
+    versions = pin_frame(versions.select("lo", "hi", start.alias("start"), stop.alias("stop")).where("start < stop"))
+    steps = versions.select(F.inline(F.expr("array(struct(start as k, 1L as n), struct(stop as k, -1L as n))"))).groupBy("k").agg(F.sum("n").alias("n"))
+    ranges = F.coalesce(F.sum("n").over(Window.orderBy("k")), F.lit(0))  # one row for each day
+    counts = known.join(steps, "k", "left").select("k", "day", ranges.alias("ranges"))
+    addresses = base.sparkSession.createDataFrame([], "k int, covered long, exclusive long")
     for i in range(0, len(days), DAYS_AT_ONCE):
-        out = out.unionByName(_covered_on(versions, days[i : i + DAYS_AT_ONCE]))
-    return out
-
-
-def _covered_on(versions: DataFrame, days: list[dt.date]) -> DataFrame:
-    def valid_on(day: dt.date) -> Column:
-        return F.coalesce(F.col("first") <= day, F.lit(True)) & F.coalesce(F.col("last") > day, F.lit(True))
-
-    some = versions.where(F.coalesce(F.col("first") <= days[-1], F.lit(True)) & F.coalesce(F.col("last") > days[0], F.lit(True)))
-    # Versions that are valid on the same of these days and hold the same addresses weigh in together.
-    weights = {f"on_{i}": valid_on(day).cast("int") for i, day in enumerate(days)}
-    bounds = boundaries(some, weights=weights).where("next_pos is not null")
-    width = F.col("next_pos") - F.col("pos")
-    totals = [F.struct(F.lit(day).alias("day"), F.coalesce(F.sum(F.when(F.col(f"on_{i}") > 0, width)), F.lit(0)).alias("covered"), F.coalesce(F.sum(F.when(F.col(f"on_{i}") == 1, width)), F.lit(0)).alias("exclusive")) for i, day in enumerate(days)]
-    covered = bounds.agg(F.array(*totals).alias("days")).select(F.inline("days"))
-    counts = some.agg(F.array(*[F.struct(F.lit(day).alias("day"), F.count_if(valid_on(day)).alias("ranges")) for day in days]).alias("days"))
-    return counts.select(F.inline("days")).join(covered, "day").select("day", "ranges", "covered", "exclusive")
+        n_days = min(DAYS_AT_ONCE, len(days) - i)
+        some = versions.where((F.col("start") < i + n_days) & (F.col("stop") > i))
+        some = some.select("lo", "hi", F.greatest(F.col("start") - i, F.lit(0)).alias("start"), F.least(F.col("stop") - i, F.lit(n_days)).alias("stop"))
+        addresses = addresses.unionByName(_addresses_by_day(some, n_days).withColumn("k", F.col("k") + i))
+    return counts.join(addresses, "k", "left").select("day", "ranges", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("covered", "exclusive")])
+
+
+def _addresses_by_day(versions: DataFrame, n_days: int) -> DataFrame:
+    """``k, covered, exclusive``: addresses that any, and exactly one, of the versions covers on day ``k``."""
+    corners = F.expr("array(struct(lo as pos, start as k, 1L as n), struct(lo as pos, stop as k, -1L as n), struct(hi + 1 as pos, start as k, -1L as n), struct(hi + 1 as pos, stop as k, 1L as n))")
+    bucket = F.shiftright("pos", DEFAULT_BUCKET_BITS).alias("bucket")
+    corners = versions.select(F.inline(corners)).where(F.col("k") < n_days).groupBy("pos", "k").agg(F.sum("n").alias("n")).where("n != 0")
+    corners = pin_frame(corners.select(bucket, "pos", "k", "n"))
+    # What is still open at the end of a bucket comes in at the start of each one up to the next change.
+    along = Window.partitionBy("k").orderBy("bucket")
+    following = F.coalesce(F.lead("bucket").over(along), F.col("bucket") + 1)
+    totals = corners.groupBy("bucket", "k").agg(F.sum("n").alias("n"))
+    carried = totals.select("k", F.sum("n").over(along).alias("n"), F.sequence(F.col("bucket") + 1, following).alias("buckets")).where("n != 0")
+    carried = carried.select(F.explode("buckets").alias("bucket"), "k", "n").select("bucket", F.shiftleft("bucket", DEFAULT_BUCKET_BITS).alias("pos"), "k", "n")
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        end = min((int(rows["bucket"].iloc[0]) + 1) << DEFAULT_BUCKET_BITS, SPACE_END)
+        rows = rows.sort_values("pos")
+        places, row = np.unique(rows["pos"].to_numpy(), return_inverse=True)
+        widths = np.diff(places, append=max(end, places[-1])).astype(float)
+        k, n = rows["k"].to_numpy(), rows["n"].to_numpy()
+        covered, exclusive, depth = np.zeros(n_days), np.zeros(n_days), np.zeros(n_days)
+        step = max(1, DEPTHS_AT_ONCE // n_days)
+        for a in range(0, len(places), step):
+            b = min(a + step, len(places))
+            i, j = np.searchsorted(row, [a, b])
+            change = np.bincount((row[i:j] - a) * n_days + k[i:j], n[i:j], (b - a) * n_days).reshape(b - a, n_days)
+            depths = change.cumsum(axis=1).cumsum(axis=0) + depth
+            covered += widths[a:b] @ (depths > 0)
+            exclusive += widths[a:b] @ (depths == 1)
+            depth = depths[-1]
+        return pd.DataFrame({"k": np.arange(n_days), "covered": covered.astype(np.int64), "exclusive": exclusive.astype(np.int64)})
+
+    counted = corners.unionByName(carried).groupBy("bucket").applyInPandas(count, "k int, covered long, exclusive long")
+    return counted.groupBy("k").agg(F.sum("covered").alias("covered"), F.sum("exclusive").alias("exclusive"))

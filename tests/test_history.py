@@ -94,6 +94,18 @@ def test_coverage_at_the_end_of_each_day(spark, log, monkeypatch):
     assert {r.day: tuple(r)[1:] for r in coverage_by_day(*frames(spark, log)).collect()} == want
 
 
+def test_one_sweep_counts_a_hundred_days(spark):
+    whole = (0, 1, "0.0.0.0", "255.255.255.255")
+    base = spark.createDataFrame([whole], "range_id long, list_id long, start_ip string, end_ip string")
+    changes = [(i, i + 1, "insert", 1, f"{i}.0.0.0", f"{i}.0.0.9", START + dt.timedelta(days=i)) for i in range(100)]
+    changes.append((100, 0, "delete", None, None, None, START + dt.timedelta(days=99)))
+    columns = "change_id long, range_id long, op string, list_id long, start_ip string, end_ip string, changed_at timestamp"
+    found = coverage_by_day(base, spark.createDataFrame(changes, columns))
+    want = [(i + 2, 2**32, 2**32 - 10 * (i + 1)) for i in range(99)] + [(100, 1000, 1000)]
+    assert [tuple(r)[1:] for r in found.orderBy("day").collect()] == want
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInPandas") == 1
+
+
 def test_no_changes_and_no_ranges(spark, log):
     base, changes = frames(spark, log)
     assert range_versions(base, changes.limit(0)).where("valid_from is null and valid_to is null and version = 1").count() == 40
