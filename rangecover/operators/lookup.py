@@ -1,6 +1,6 @@
 """Placing points (addresses) into intervals, as distributed sweeps.
 
-Spark has no as-of or range join. The two lookups here merge the points with
+Spark has no as-of or range join. The lookups here merge the points with
 the interval ends into one position-ordered stream and read the answer off an
 ordered scan, so the cost is a sort of both sides, never pairs of rows.
 Points must be distinct positions; callers aggregate repeated addresses
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rangecover.operators.coverage import boundary_events
 from rangecover.operators.scan import DEFAULT_BUCKET_BITS, ordered_scan, pin_frame
 
 
@@ -30,31 +31,44 @@ def locate(
     Returns every column of ``points`` plus ``lo``, ``hi`` and the ``payload``
     columns of the containing interval, all null when no interval contains
     the point. ``intervals`` must not overlap.
+
+    An interval takes part in every bucket of ``2**bucket_bits`` positions that it reaches. As
+    intervals are disjoint, that adds one row a bucket at most, and a bucket needs
+    nothing from others: both sides are moved once.
     """
     payload = list(payload)
-    iv = intervals.select(
-        F.col("lo").alias("_pos"),
-        F.struct(F.col("lo"), F.col("hi"), *[F.col(c) for c in payload]).alias("_iv"),
-    )
+    reached = F.explode(F.sequence(F.shiftright("lo", bucket_bits), F.shiftright("hi", bucket_bits)))
+    iv = intervals.select(F.struct("lo", "hi", *payload).alias("_iv"), reached.alias("_bucket"))
+    iv = iv.select("_bucket", F.greatest("_iv.lo", F.shiftleft("_bucket", bucket_bits)).alias("_pos"), "_iv")
     # The point's own columns travel through the sweep in a struct, so no
     # join back to the points is needed afterwards.
-    pts = points.select(F.col(pos).alias("_pos"), F.struct(*[F.col(c) for c in points.columns]).alias("_pt"))
-    merged = (
-        iv.unionByName(pts, allowMissingColumns=True)
-        .groupBy("_pos")
-        .agg(F.max("_iv").alias("_iv"), F.max("_pt").alias("_pt"))
-    )
-    scanned = ordered_scan(merged, "_pos", bucket_bits=bucket_bits, lasts=["_iv"], pin=True)
-    found = scanned.filter(F.col("_pt").isNotNull()).select(
-        "_pt",
-        F.when(F.col("last__iv.hi") >= F.col("_pos"), F.col("last__iv")).alias("_m"),
+    pts = points.select(
+        F.shiftright(pos, bucket_bits).alias("_bucket"), F.col(pos).alias("_pos"), F.struct(*points.columns).alias("_pt")
     )
+    merged = iv.unionByName(pts, allowMissingColumns=True)
+    # At the same position, the interval comes before the point.
+    so_far = Window.partitionBy("_bucket").orderBy("_pos", F.col("_pt").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = merged.withColumn("_last", F.last("_iv", ignorenulls=True).over(so_far))
+    found = latest.filter(F.col("_pt").isNotNull()).select("_pt", F.when(F.col("_last.hi") >= F.col("_pos"), F.col("_last")).alias("_m"))
     return found.select(
         *[F.col(f"_pt.{c}").alias(c) for c in points.columns],
         *[F.col(f"_m.{c}").alias(c) for c in ["lo", "hi", *payload]],
     )
 
 
+def depth_at(points: DataFrame, ranges: DataFrame, pos: str = "pos", bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """(pos, depth): how many of the ``ranges`` cover each position of ``points``, possibly 0.
+
+    Ranges may overlap and repeat; a position that repeats gives one row. Points join the sweep that
+    counts the ranges, as positions where nothing opens or closes.
+    """
+    ends = boundary_events(ranges).withColumn("asked", F.lit(False))
+    asked = points.select(F.col(pos).alias("pos"), F.lit(0).cast("long").alias("delta"), F.lit(True).alias("asked"))
+    merged = ends.unionByName(asked).groupBy("pos").agg(F.sum("delta").alias("delta"), F.max("asked").alias("asked"))
+    scanned = ordered_scan(merged, "pos", bucket_bits=bucket_bits, sums=["delta"])
+    return scanned.filter("asked").select("pos", F.col("run_delta").alias("depth"))
+
+
 def interval_totals(
     intervals: DataFrame,
     points: DataFrame,

@@ -40,15 +40,10 @@ LOOKUP_BUCKET_BITS = 16
 HOUR = 3_600_000_000
 
 
-def _frontier(spark: SparkSession, root: str, incoming: DataFrame, batch_id: int) -> int | None:
-    """Microseconds up to which hits count as late in this batch; stored for the batches after it."""
-    times = incoming.select(F.unix_micros("seen_at").alias("newest"))
+def _newest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The time of the newest hit of all earlier batches, in microseconds."""
     previous = latest_before(spark, root, "newest", batch_id)
-    if previous is not None:
-        times = times.unionByName(spark.read.parquet(snapshot_path(root, "newest", previous)))
-    write_snapshot(times.agg(F.max("newest").alias("newest")), root, "newest", batch_id)
-    newest = spark.read.parquet(snapshot_path(root, "newest", batch_id)).first()["newest"]
-    return None if newest is None else newest - DELAY_DAYS * 24 * HOUR
+    return None if previous is None else spark.read.parquet(snapshot_path(root, "newest", previous)).first()["newest"]
 
 
 def stored_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -60,24 +55,21 @@ def _new_hits(spark: SparkSession, root: str, both: DataFrame, batch_id: int) ->
     """The hits of a batch that were not stored before.
 
     ``both`` holds every delivered row, and again those that Spark's state had not seen.
-    The state is right about all rows after the frontier: it forgets none of them, and
-    their copies passed through it too. Older rows are looked up in the table.
+    The watermark of a batch comes from the hits before it, so the state is right about all rows
+    after that: it forgets none of them, and their copies passed through it too. Only rows that are
+    older are looked up in the table.
     """
-    both = pin_frame(both)
-    delivered = both.where(~F.col("unseen"))
-    frontier = _frontier(spark, root, delivered, batch_id)
-    if frontier is None:
-        return delivered.drop("unseen")
-    late = F.unix_micros("seen_at") <= frontier
-    recent = both.where(F.col("unseen") & ~late).drop("unseen")
-    old = delivered.where(late).drop("unseen").dropDuplicates(["hit_id"])
+    before = _newest_before(spark, root, batch_id)
+    late = F.lit(False) if before is None else F.unix_micros("seen_at") <= before - DELAY_DAYS * 24 * HOUR
+    rows = pin_frame(both.where(F.col("unseen") != late))
+    newest = rows.agg(F.greatest(F.max(F.unix_micros("seen_at")), F.lit(before).cast("long")).alias("newest"))
+    write_snapshot(newest, root, "newest", batch_id)
+    recent, old = (rows.where(F.col("unseen") == unseen).drop("unseen") for unseen in (True, False))
     days = [r[0] for r in old.select(utc_day("seen_at").alias("day")).distinct().collect()]  # one date for each day
     if not days:
         return recent
-    if batch_id and latest_before(spark, root, "newest", batch_id) is not None:
-        known = spark.read.parquet(f"{root}/hits").where((F.col("batch") < batch_id) & F.col("day").isin(days))
-        old = old.join(known.select("hit_id"), "hit_id", "left_anti")
-    return recent.unionByName(old)
+    known = spark.read.parquet(f"{root}/hits").where((F.col("batch") < batch_id) & F.col("day").isin(days))
+    return recent.unionByName(old.dropDuplicates(["hit_id"]).join(known.select("hit_id"), "hit_id", "left_anti"))
 
 
 def start_hit_dedupe(

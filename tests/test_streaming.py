@@ -107,6 +107,15 @@ def test_lines_stream_matches_batch(spark, tmp_path):
     assert [(b.value, b.error, b.line_no) for b in bad] == [("junk, 10.0.0.1", "bad_start", 2)]
 
 
+def test_only_hits_behind_the_watermark_are_looked_up(spark, tmp_path):
+    """Hits of many days after the last batch are new or known by Spark's state; there is no table to look them up in."""
+    day = 86_400
+    spark.sql(f"select {100 * day}000000L newest").write.parquet(f"{tmp_path}/newest/v=0000000000")
+    rows = spark.range(30).selectExpr("id hit_id", f"timestamp_seconds({100 * day} + id * {day}) seen_at")
+    both = rows.selectExpr("*", "false unseen").union(rows.selectExpr("*", "true unseen"))
+    assert sorted(r.hit_id for r in hits._new_hits(spark, str(tmp_path), both, 1).collect()) == list(range(30))
+
+
 def test_published_hours_are_corrected(spark, tmp_path):
     """Made-up hits, nearly all on one address that two lists cover."""
     start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
