@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rangecover.functions.address import address_to_long
 from rangecover.operators.changes import utc_day
-from rangecover.operators.coverage import covered_blocks, exclusive_ranges
+from rangecover.operators.coverage import exclusive_ranges
 from rangecover.operators.lookup import locate
+from rangecover.operators.masks import any_member, mask_ranks, mask_segments, rank_members, word_count
 from rangecover.operators.ranges import evaluate_once
 from rangecover.operators.scan import pin_frame
 from rangecover.sources.workspace import is_written
@@ -34,9 +35,6 @@ DELAY_DAYS = 3
 #: Tasks that share the hits of one day when a batch is stored.
 PARTS_OF_DAY = 4
 
-#: Width of the address buckets in which hits meet the blocks of lists.
-LOOKUP_BUCKET_BITS = 16
-
 HOUR = 3_600_000_000
 
 
@@ -135,17 +133,6 @@ def start_hit_owner(
     return start_hit_dedupe(spark, hits_folder, root, checkpoint, once, files_per_batch, then=tag)
 
 
-def list_block_pieces(ranges: DataFrame, bucket_bits: int = LOOKUP_BUCKET_BITS) -> DataFrame:
-    """Per-list merged blocks cut at bucket edges: (bucket, list_id, lo, hi).
-
-    Blocks of one list are disjoint, so a list adds at most one piece per
-    bucket beyond its block count; hits meet them by bucket.
-    """
-    blocks = covered_blocks(ranges.select("list_id", "lo", "hi"), keys=["list_id"])
-    buckets = F.explode(F.sequence(F.shiftright("lo", bucket_bits), F.shiftright("hi", bucket_bits)))
-    return blocks.select("list_id", "lo", "hi", buckets.alias("bucket"))
-
-
 def _hour(time: Column) -> Column:
     """The start of a time's UTC hour, in microseconds."""
     return F.floor(F.unix_micros(time) / HOUR) * HOUR
@@ -162,23 +149,32 @@ def start_hourly_hits_per_list(
 ) -> StreamingQuery:
     """Distinct hits per list and hour of event time, in ``{root}/hourly``.
 
+    The address space is cut once into stretches with the same set of lists, and each batch places its
+    distinct addresses in them, so hits are never paired with the blocks around them.
+
     An hour is published when the watermark has passed it, and published anew when a
     later hit falls in it. Each batch adds its own counts to ``{root}/counts``; the table of
     published hours is sorted into days, of which a batch rewrites only those with a
     new or changed hour. Call ``publish_hours`` when the input has ended, for the last ones.
     """
-    pieces_location = f"{root}/lookup"
-    if not is_written(spark, pieces_location):
-        list_block_pieces(ranges).write.mode("overwrite").parquet(pieces_location)
-    pieces = spark.read.parquet(pieces_location)
+    lists_location, segments_location = f"{root}/lists", f"{root}/lookup"
+    if not is_written(spark, segments_location):
+        ranked, members = rank_members(ranges.select("list_id"), "list_id", ["list_id"])
+        ranked.write.mode("overwrite").parquet(lists_location)
+        words = word_count(members)
+        segments = mask_segments(ranges, "list_id", spark.read.parquet(lists_location), words).where(any_member(words))
+        segments.write.mode("overwrite").parquet(segments_location)
+    lists, segments = spark.read.parquet(lists_location), spark.read.parquet(segments_location)
+    masks = [c for c in segments.columns if c not in ("lo", "hi")]
 
     def count(new: DataFrame, batch_id: int) -> None:
         located = evaluate_once(new.select(_hour(F.col("seen_at")).alias("hour"), address_to_long("address").alias("addr")), "addr")
-        # One row per hour and address goes into the lookup, however hot the address is.
+        # One row per hour and address meets the lists, however hot the address is.
         hourly = located.where("addr is not null").groupBy("hour", "addr").agg(F.count("*").alias("hits"))
-        hourly = hourly.withColumn("bucket", F.shiftright("addr", LOOKUP_BUCKET_BITS))
-        tagged = hourly.join(pieces, "bucket").where("addr between lo and hi")
-        counts = tagged.groupBy("hour", "list_id").agg(F.sum("hits").alias("hits"))
+        covered = locate(hourly.select("addr").distinct(), segments, masks, pos="addr").where("lo is not null")
+        per_set = hourly.join(covered, "addr").groupBy("hour", *masks).agg(F.sum("hits").alias("hits"))
+        ranks = per_set.select("hour", "hits", F.explode(mask_ranks(len(masks))).alias("rank"))
+        counts = ranks.join(lists, "rank").groupBy("hour", "list_id").agg(F.sum("hits").alias("hits"))
         counts.write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
         newest = spark.read.parquet(snapshot_path(root, "newest", batch_id)).first()["newest"]
         if newest is not None:

@@ -116,6 +116,17 @@ def test_only_hits_behind_the_watermark_are_looked_up(spark, tmp_path):
     assert sorted(r.hit_id for r in hits._new_hits(spark, str(tmp_path), both, 1).collect()) == list(range(30))
 
 
+def test_a_hit_meets_one_stretch_however_many_lists_cover_it(spark, tmp_path):
+    """Made-up ranges of 70 lists that all cover the same address."""
+    ranges = spark.range(70).selectExpr("id list_id", "1000 - id lo", "1000 + id hi")
+    rows = spark.sql("select 1L hit_id, timestamp'2026-10-01 05:06:07' seen_at, '0.0.3.232' address")
+    rows.write.parquet(str(tmp_path / "in"))
+    root = str(tmp_path / "out")
+    hits.start_hourly_hits_per_list(spark, str(tmp_path / "in"), ranges, root, str(tmp_path / "ckpt")).awaitTermination()
+    assert spark.read.parquet(f"{root}/lookup").where("1000 between lo and hi").count() == 1
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/counts").select("list_id", "hits").collect())) == [(i, 1) for i in range(70)]
+
+
 def test_published_hours_are_corrected(spark, tmp_path):
     """Made-up hits, nearly all on one address that two lists cover."""
     start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
