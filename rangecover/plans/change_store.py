@@ -22,10 +22,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangecover.operators.coverage import end_points, exclusive_from_end_points
+from rangecover.operators.membership import likely_members
+from rangecover.operators.ranges import valid_ranges
 from rangecover.operators.scan import pin_frame
 from rangecover.sources.workspace import is_written, list_folder, move_if_free
 from rangecover.streaming.state import STATE_COLUMNS, changes_as_state, initial_state, live_rows, newest_rows
-from rangecover.streaming.versions import committed_versions, snapshot_path
+from rangecover.streaming.versions import committed_versions, snapshot_path, write_snapshot
 
 STATE_SCHEMA = (
     "range_id long, list_id long, start_ip string, end_ip string, ver_at timestamp, ver_id long, deleted boolean"
@@ -105,3 +108,28 @@ def read_range_store(spark: SparkSession, root: str, version: int | None = None)
     ids = changed.select(F.col("range_id").alias("changed_id"))
     kept = first.join(ids, F.col("range_id").eqNullSafe(F.col("changed_id")), "left_anti")
     return live_rows(kept).unionByName(live_rows(changed))
+
+
+def _replaced_rows(spark: SparkSession, store: str, version: int) -> DataFrame:
+    """The ranges that a version set, as they were before it; those that were absent are left out."""
+    ids = _read(spark, store, [version]).select(F.col("range_id").alias("set_id"))
+    first = likely_members(_read(spark, store, [0]), ids.withColumnRenamed("set_id", "range_id"), "range_id")
+    earlier = first.unionByName(_read(spark, store, list(range(1, version))))
+    return live_rows(newest_rows(earlier.join(ids, F.col("range_id").eqNullSafe(F.col("set_id")), "left_semi")))
+
+
+def exclusive_in_store(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """Stretches (lo, hi) that exactly one valid range covers in a version of the stored table.
+
+    ``{root}/ends`` keeps where ranges open and close: all of them for version 0, and for each later one
+    what it adds and takes away. So a new version costs a look at the ranges it sets and one sweep over
+    these small rows, and no range is parsed twice. Missing versions are added first.
+    """
+    store, _ = _store(spark, root)
+    known = set(committed_versions(spark, root, "ends"))
+    for v in sorted(set(range(version + 1)) - known):
+        ends = end_points(valid_ranges(live_rows(_read(spark, store, [v]))))
+        if v:
+            ends = ends.unionByName(end_points(valid_ranges(_replaced_rows(spark, store, v)), times=-1))
+        write_snapshot(ends, root, "ends", v)
+    return exclusive_from_end_points(spark.read.parquet(*[snapshot_path(root, "ends", v) for v in range(version + 1)]))

@@ -18,12 +18,11 @@ from rangecover.functions.address import long_to_address
 from rangecover.operators.coverage import (
     boundaries_from_points,
     boundary_points,
-    exclusive_ranges,
     filter_by_depth,
     segments_from_boundaries,
 )
 from rangecover.operators.ranges import valid_ranges, with_range_error
-from rangecover.plans.change_store import create_range_store, has_range_store, merge_changes, read_range_store
+from rangecover.plans.change_store import create_range_store, exclusive_in_store, has_range_store, merge_changes
 from rangecover.sources.text import number_lines, parse_range_lines
 from rangecover.streaming.versions import latest_before, snapshot_path, write_snapshot
 
@@ -120,9 +119,7 @@ def start_change_merge(
     def batch(df: DataFrame, batch_id: int) -> None:
         version = merge_changes(spark, root, df)
         if publish_exclusive:
-            rows = read_range_store(spark, root, version)
-            result = exclusive_ranges(valid_ranges(rows).select("lo", "hi"))
-            write_snapshot(result, root, "exclusive", batch_id)
+            write_snapshot(exclusive_in_store(spark, root, version), root, "exclusive", batch_id)
 
     schema = spark.read.parquet(changes_folder).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(changes_folder)
