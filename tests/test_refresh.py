@@ -9,7 +9,7 @@ from rangecover.operators.changes import apply_changes, utc_day
 from rangecover.operators.coverage import exclusive_ranges
 from rangecover.operators.ranges import valid_ranges
 from rangecover.plans import change_store
-from rangecover.plans.change_store import create_range_store, merge_changes, read_range_store
+from rangecover.plans.change_store import create_range_store, exclusive_in_store, merge_changes, read_range_store
 from rangecover.plans.ingest import ingest_lines
 from rangecover.plans.refresh import read_result, refresh_exclusive
 from rangecover.plans.table_reports import decode_orders_ranges
@@ -123,3 +123,19 @@ def test_merges_at_the_same_time_both_survive(spark, tmp_path, monkeypatch):
     assert (rows[7], rows[8], len(rows)) == ("10.0.0.7", "10.0.0.8", 100)
     before = {r.range_id: r.start_ip for r in seen[0].collect()}
     assert (before[7], before[8]) == ("10.0.0.1", "10.0.0.8")
+
+
+def test_changes_leave_only_ends_of_present_ranges(spark, tmp_path):
+    """Made-up ranges: one is deleted, one moved twice, and a copy of a third comes and goes."""
+    base = spark.createDataFrame([(1, 1, "10.0.0.0", "10.0.0.99"), (2, 1, "10.0.0.20", "10.0.0.29"), (3, 1, "10.0.0.40", "bad")], "range_id long, list_id long, start_ip string, end_ip string")
+    root, low, seen = str(tmp_path / "store"), 10 << 24, []
+    create_range_store(spark, base, root)
+    steps = [(2, "delete", None, None), (3, "update", "10.0.0.90", "10.0.1.9"), (4, "insert", "10.0.0.0", "10.0.0.99"), (4, "delete", None, None), (3, "update", "10.0.2.0", "10.0.2.0")]
+    columns = "change_id long, range_id long, op string, list_id long, start_ip string, end_ip string, changed_at timestamp"
+    for i, (range_id, op, first, last) in enumerate(steps):
+        change = (i, range_id, op, 1, first, last, datetime.datetime(2026, 10, 1 + i))
+        version = merge_changes(spark, root, spark.createDataFrame([change], columns))
+        seen.append(sorted((r.lo - low, r.hi - low) for r in exclusive_in_store(spark, root, version).collect()))
+    assert seen == [[(0, 99)], [(0, 89), (100, 265)], [(100, 265)], [(0, 89), (100, 265)], [(0, 99), (512, 512)]]
+    # Later versions keep a few ends each, not the table's.
+    assert [spark.read.parquet(f"{root}/ends/v={v:010d}").count() for v in range(6)] == [4, 2, 2, 2, 2, 4]
