@@ -130,6 +130,24 @@ def test_narrowest_range(spark):
     assert {r.pos: r.range_id for r in got.collect()} == {p: i for p, i in want.items() if i}
 
 
+def test_narrowest_range_with_small_buckets(spark):
+    """Ranges of all widths over buckets of 8 addresses, one of them reversed; points repeat, and one is null."""
+    rng = random.Random(3)
+    ranges = [(i, lo, lo + rng.randrange(2 ** rng.randrange(8))) for i, lo in enumerate(rng.choices(range(200), k=40))] + [(40, 9, 2)]
+    points = [*range(330), 5, 5, None]
+    frame = spark.createDataFrame(ranges, "range_id long, lo long, hi long").withColumn("list_id", F.expr("nullif(range_id % 5, 0)"))
+    found = narrowest_range(spark.createDataFrame([(p,) for p in points], "pos long"), frame, ["list_id"], bucket_bits=3)
+    best = {p: min(((hi - lo, i) for i, lo, hi in ranges if lo <= p <= hi), default=None) for p in range(330)}
+    assert sorted(map(tuple, found.collect())) == [(p, b[1], b[1] % 5 or None) for p, b in best.items() if b]
+
+
+def test_a_point_is_moved_once_for_all_sizes_of_blocks(spark):
+    ranges = spark.range(1000).selectExpr("id range_id", "id * 1000 lo", "id * 1000 + (id * id) % 100000 hi")
+    found = narrowest_range(spark.range(1_000_000).selectExpr("id pos"), ranges)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Range (") == 2
+
+
 def test_blocks_are_never_sent_whole_to_every_task(spark):
     ranges = spark.createDataFrame([(1, 5, 9), (2, 0, 900)], "range_id long, lo long, hi long")
     found = narrowest_range(spark.createDataFrame([(7,), (12,)], "pos long"), ranges)
