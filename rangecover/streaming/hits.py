@@ -168,6 +168,10 @@ def start_hourly_hits_per_list(
     masks = [c for c in segments.columns if c not in ("lo", "hi")]
 
     def count(new: DataFrame, batch_id: int) -> None:
+        # Without new hits no count and no hour can change; Spark runs such batches to clear its state.
+        # The first batch is stored all the same, so that there is a table to read.
+        if batch_id and new.isEmpty():
+            return
         located = evaluate_once(new.select(_hour(F.col("seen_at")).alias("hour"), address_to_long("address").alias("addr")), "addr")
         # One row per hour and address meets the lists, however hot the address is.
         hourly = located.where("addr is not null").groupBy("hour", "addr").agg(F.count("*").alias("hits"))

@@ -138,6 +138,21 @@ def test_a_hit_meets_one_stretch_however_many_lists_cover_it(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(f"{root}/counts").select("list_id", "hits").collect())) == [(i, 1) for i in range(70)]
 
 
+def test_a_batch_without_new_hits_is_not_looked_up(spark, tmp_path):
+    """Made-up hits: the first delivery is empty, and the last one repeats the second."""
+    schema = "hit_id long, seen_at timestamp, address string"
+    ranges = spark.createDataFrame([(1, 0, 2**32 - 1)], "list_id long, lo long, hi long")
+    hit = (1, datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc), "10.0.0.7")
+    landing, root = str(tmp_path / "in"), tmp_path / "out"
+    for rows in ([], [hit], [hit]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        hits.start_hourly_hits_per_list(spark, landing, ranges, str(root), str(tmp_path / "ckpt")).awaitTermination()
+        hits.publish_hours(spark, str(root))
+    assert len(list((root / "newest").glob("v=*"))) > 2
+    assert sorted(f.name for f in (root / "counts").glob("batch=*")) == ["batch=0", "batch=1"]
+    assert [r.hits for r in spark.read.parquet(f"{root}/hourly").collect()] == [1]
+
+
 def test_published_hours_are_corrected(spark, tmp_path):
     """Made-up hits, nearly all on one address that two lists cover."""
     start = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
