@@ -159,7 +159,8 @@ def start_hourly_hits_per_list(
     """
     lists_location, segments_location = f"{root}/lists", f"{root}/lookup"
     if not is_written(spark, segments_location):
-        ranked, members = rank_members(ranges.select("list_id"), "list_id", ["list_id"])
+        # The few lists are stored first, so that counting and ranking them reads the ranges once, not twice.
+        ranked, members = rank_members(pin_frame(ranges.select("list_id").distinct()), "list_id", ["list_id"])
         ranked.write.mode("overwrite").parquet(lists_location)
         words = word_count(members)
         segments = mask_segments(ranges, "list_id", spark.read.parquet(lists_location), words).where(any_member(words))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rangecover.operators.changes import apply_changes
 from rangecover.operators.coverage import exclusive_ranges
+from rangecover.operators.masks import mask_segments
 from rangecover.operators.ranges import valid_ranges
 from rangecover.plans.change_store import read_range_store
 from rangecover.sources.tables import read_table
@@ -138,6 +139,25 @@ def test_a_hit_meets_one_stretch_however_many_lists_cover_it(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(f"{root}/counts").select("list_id", "hits").collect())) == [(i, 1) for i in range(70)]
 
 
+def test_ranges_are_read_once_for_their_lists(spark, tmp_path, monkeypatch):
+    read, before_lookup = spark.sparkContext.accumulator(0), []
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def segments(*args):
+        before_lookup.append(read.value)
+        return mask_segments(*args)
+
+    monkeypatch.setattr(hits, "mask_segments", segments)
+    rows = spark.sparkContext.parallelize([(i % 3, i, i + 5) for i in range(20)], 2).map(counted)
+    spark.sql("select 1L hit_id, timestamp'2026-10-01 05:06:07' seen_at, '0.0.0.7' address").write.parquet(str(tmp_path / "in"))
+    ranges = spark.createDataFrame(rows, "list_id long, lo long, hi long")
+    hits.start_hourly_hits_per_list(spark, str(tmp_path / "in"), ranges, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert before_lookup == [20]
+
+
 def test_a_batch_without_new_hits_is_not_looked_up(spark, tmp_path):
     """Made-up hits: the first delivery is empty, and the last one repeats the second."""
     schema = "hit_id long, seen_at timestamp, address string"
